@@ -43,6 +43,11 @@ RATING_COVERAGE = "EW4"
 # Reference terms a sold term is scaled from: (months, miles).
 REFERENCE_TERMS = ((36, 300000), (48, 400000), (60, 500000), (72, 600000))
 
+# The rating segment of a coverage: torque class (HIGH, LOW), vocation
+# category (ON HIGHWAY, VOCATIONAL) and deductible. Failure rates are set
+# per torque and vocation; rating factors per all three.
+SEGMENT_KEY = ("torque_class", "vocation_category", "deductible")
+
 COHORT_KEY = ("engine_model", "emission_group", "in_service_year", "in_service_month", "months",
               "miles", "package", "status")
 
@@ -72,13 +77,15 @@ def plan_metadata(rate_plans: DataFrame, plan_ids: Sequence[str] | None = None)
         per_plan = wanted.join(per_plan, "plan_id", "left")
     conflict = (F.col("_n_cutoff") > 1) | (F.col("_n_product") > 1) | (F.col("_n_base") > 1)
     missing = F.col("_n_cutoff").isNull()
-    checked = F.when(missing, F.raise_error(F.concat(F.lit("rate plan not found: "),
-                                                      F.col("plan_id"))))
-    checked = checked.when(conflict, F.raise_error(F.concat(
-        F.lit("rate plan has conflicting definition lines: "), F.col("plan_id"))))
-    return per_plan.select(
-        "plan_id",
-        F.coalesce(checked.cast("date"), F.to_date("cutoff_text", "M/d/yyyy")).alias("cutoff_date"),
+    # The check is a filter, so it runs under any action, a bare count included.
+    valid = (F.when(missing, F.raise_error(F.concat(F.lit("rate plan not found: "),
+                                                    F.col("plan_id"))).cast("boolean"))
+             .when(conflict, F.raise_error(F.concat(
+                 F.lit("rate plan has conflicting definition lines: "),
+                 F.col("plan_id"))).cast("boolean"))
+             .otherwise(F.lit(True)))
+    return per_plan.where(valid).select(
+        "plan_id", F.to_date("cutoff_text", "M/d/yyyy").alias("cutoff_date"),
         "product", "base_emission_year")
 
 
@@ -219,21 +226,29 @@ def _reference_grid() -> Column:
         for m, mi in REFERENCE_TERMS]))
 
 
+def _as_segment(df: DataFrame) -> DataFrame:
+    """Plan tables name the segment ``torque``/``vocation``; cohorts use the class names."""
+    return (df.withColumnRenamed("torque", "torque_class")
+            .withColumnRenamed("vocation", "vocation_category"))
+
+
 def gross_component_rate(shares: DataFrame, failure_rates: DataFrame,
                          cpc: DataFrame) -> DataFrame:
-    """Per component and reference term: failure rate and CPC of its group, and their product.
+    """Per component, reference term and rating segment: failure rate, CPC and their product.
 
     ``shares`` comes from :func:`base_year_share`; ``failure_rates`` and
-    ``cpc`` are the plan-level tables. Lookups match plan, group,
-    emission-year and engine (and the reference months for failure rates);
-    segment keys are not part of the match, so distinct differing values
-    each give a row.
+    ``cpc`` are the plan-level tables. Failure rates match plan, group,
+    emission-year, engine and the reference months, and keep their torque
+    and vocation segment; CPC matches plan, group, emission-year and engine.
+    All three inputs are plan tables of fixed size, so the result does not
+    grow with the claim data.
     """
-    fr = (failure_rates
-          .withColumn("engine_model",
-                      rules.engine_model_code(F.col("product"), F.col("emission_year")))
-          .select("plan_id", "planning_group", F.col("months").alias("reference_months"),
-                  "emission_year", "engine_model", "strategic_rate", "real_rate").distinct())
+    fr = _as_segment(failure_rates
+                     .withColumn("engine_model",
+                                 rules.engine_model_code(F.col("product"), F.col("emission_year"))))
+    fr = fr.select("plan_id", "planning_group", F.col("months").alias("reference_months"),
+                   "emission_year", "engine_model", *SEGMENT_KEY[:2],
+                   "strategic_rate", "real_rate").distinct()
     cp = cpc.select("plan_id", "planning_group", "emission_year", "engine_model",
                     "strategic_cpc", "real_cpc").distinct()
     keyed = shares.select("*", _reference_grid().alias("_t")).select(
@@ -244,31 +259,34 @@ def gross_component_rate(shares: DataFrame, failure_rates: DataFrame,
     return out.withColumn("gross_strategic_rate", F.col("strategic_rate") * F.col("strategic_cpc"))
 
 
+_FACTOR_KEY = ("plan_id", "emission_year", "engine_model", *SEGMENT_KEY)
+
+
 def _rating_factors(time_factors: DataFrame, mileage_factors: DataFrame):
-    tf = time_factors.where(F.col("coverage_code") == RATING_COVERAGE)
-    mf = mileage_factors.where(F.col("coverage_code") == RATING_COVERAGE)
-    time = tf.select("plan_id", "emission_year", "engine_model", "months", "month_factor",
-                     "strategic_cost", "real_cost").distinct()
-    mileage = mf.select("plan_id", "emission_year", "engine_model", "miles", "months",
-                        "mileage_factor").distinct()
-    net = tf.select("plan_id", "emission_year", "engine_model", "net_factor").distinct()
+    """Rating-coverage time, mileage and net factors, one row per key and segment."""
+    tf = _as_segment(time_factors.where(F.col("coverage_code") == RATING_COVERAGE))
+    mf = _as_segment(mileage_factors.where(F.col("coverage_code") == RATING_COVERAGE))
+    time = tf.select(*_FACTOR_KEY, "months", "month_factor", "strategic_cost",
+                     "real_cost").distinct()
+    mileage = mf.select(*_FACTOR_KEY, "miles", "months", "mileage_factor").distinct()
+    net = tf.select(*_FACTOR_KEY, "months", "net_factor").distinct()
     return time, mileage, net
 
 
 def reference_term_rate(time_factors: DataFrame, mileage_factors: DataFrame) -> DataFrame:
-    """Rating-coverage base cost x month factor x mileage factor at each reference term."""
+    """Rating-coverage base cost x month factor x mileage factor at each reference term,
+    per plan, emission-year, engine and rating segment."""
     time, mileage, _ = _rating_factors(time_factors, mileage_factors)
-    keys = time.select("plan_id", "emission_year", "engine_model").distinct()
+    keys = time.select(*_FACTOR_KEY).distinct()
     grid = keys.select("*", _reference_grid().alias("_t")).select(
-        "plan_id", "emission_year", "engine_model", "_t.reference_months", "_t.reference_miles")
+        *_FACTOR_KEY, "_t.reference_months", "_t.reference_miles")
     t = time.withColumnRenamed("months", "reference_months")
     m = (mileage.withColumnRenamed("months", "reference_months")
          .withColumnRenamed("miles", "reference_miles"))
-    out = (grid.join(t, ["plan_id", "emission_year", "engine_model", "reference_months"], "left")
-           .join(m, ["plan_id", "emission_year", "engine_model", "reference_months",
-                     "reference_miles"], "left"))
+    out = (grid.join(t, [*_FACTOR_KEY, "reference_months"], "left")
+           .join(m, [*_FACTOR_KEY, "reference_months", "reference_miles"], "left"))
     return out.select(
-        "plan_id", "emission_year", "engine_model", "reference_months", "reference_miles",
+        *_FACTOR_KEY, "reference_months", "reference_miles",
         (F.col("strategic_cost") * F.col("month_factor") * F.col("mileage_factor"))
         .alias("ref_rate_strategic"),
         (F.col("real_cost") * F.col("month_factor") * F.col("mileage_factor"))
@@ -279,28 +297,28 @@ def sold_term_scaling(time_factors: DataFrame, mileage_factors: DataFrame,
                       sold_terms: DataFrame) -> DataFrame:
     """Sold-term rate over reference-term rate for each observed sold (months, miles).
 
-    The sold mileage factor is looked up at the reference months (there is
-    no interpolation); a missing factor gives a null ratio.
+    Each sold term is paired only with its own reference term (an
+    equi-join on the bucketed months, never all four). The sold mileage
+    factor is looked up at the reference months (there is no interpolation);
+    a missing factor gives a null ratio.
     """
     time, mileage, _ = _rating_factors(time_factors, mileage_factors)
     ref = reference_term_rate(time_factors, mileage_factors)
     terms = (sold_terms.select("months", "miles").distinct()
              .withColumn("reference_months", rules.reference_term(F.col("months"))))
-    keyed = ref.join(terms, "reference_months")
-    t = time.select("plan_id", "emission_year", "engine_model", "months",
+    keyed = ref.join(F.broadcast(terms), "reference_months")
+    t = time.select(*_FACTOR_KEY, "months",
                     F.col("month_factor").alias("sold_month_factor"),
                     F.col("strategic_cost").alias("sold_strategic_cost"),
                     F.col("real_cost").alias("sold_real_cost"))
-    m = mileage.select("plan_id", "emission_year", "engine_model",
-                       F.col("months").alias("reference_months"), "miles",
+    m = mileage.select(*_FACTOR_KEY, F.col("months").alias("reference_months"), "miles",
                        F.col("mileage_factor").alias("sold_mileage_factor"))
-    out = (keyed.join(t, ["plan_id", "emission_year", "engine_model", "months"], "left")
-           .join(m, ["plan_id", "emission_year", "engine_model", "reference_months", "miles"],
-                 "left"))
+    out = (keyed.join(t, [*_FACTOR_KEY, "months"], "left")
+           .join(m, [*_FACTOR_KEY, "reference_months", "miles"], "left"))
     sold_s = F.col("sold_strategic_cost") * F.col("sold_month_factor") * F.col("sold_mileage_factor")
     sold_r = F.col("sold_real_cost") * F.col("sold_month_factor") * F.col("sold_mileage_factor")
     return out.select(
-        "plan_id", "emission_year", "engine_model", "months", "miles", "reference_months",
+        *_FACTOR_KEY, "months", "miles", "reference_months",
         "reference_miles", "ref_rate_strategic", "ref_rate_real",
         sold_s.alias("sold_rate_strategic"), sold_r.alias("sold_rate_real"),
         F.try_divide(sold_s, F.col("ref_rate_strategic")).alias("scaling_strategic"),
@@ -309,28 +327,35 @@ def sold_term_scaling(time_factors: DataFrame, mileage_factors: DataFrame,
 
 def component_rates(gross: DataFrame, scaling: DataFrame, time_factors: DataFrame,
                     mileage_factors: DataFrame) -> DataFrame:
-    """Real and strategic planned cost per unit, component and sold term.
+    """Real and strategic planned cost per unit, component, sold term and rating segment.
 
-    rate = failure rate x CPC x share x (sold rate / reference rate) x net factor.
+    rate = failure rate x CPC x share x (sold rate / reference rate) x net factor,
+    every factor taken from the same segment; the net factor is the one of
+    the sold months.
     """
     _, _, net = _rating_factors(time_factors, mileage_factors)
-    sc = scaling.select("plan_id", "emission_year", "engine_model", "reference_months",
-                        "months", "miles", "scaling_strategic", "scaling_real")
-    out = (gross.join(sc, ["plan_id", "emission_year", "engine_model", "reference_months"])
-           .join(net, ["plan_id", "emission_year", "engine_model"], "left"))
+    sc = scaling.select(*_FACTOR_KEY, "reference_months", "months", "miles",
+                        "scaling_strategic", "scaling_real")
+    out = (gross.join(sc, ["plan_id", "emission_year", "engine_model", "reference_months",
+                           *SEGMENT_KEY[:2]])
+           .join(net, [*_FACTOR_KEY, "months"], "left"))
     base_s = F.col("strategic_rate") * F.col("strategic_cpc") * F.col("share")
     base_r = F.col("real_rate") * F.col("real_cpc") * F.col("share")
     return out.select(
-        "plan_id", "emission_year", "engine_model", "component_code", "planning_group",
-        "months", "miles", "reference_months",
+        "plan_id", "emission_year", "engine_model", *SEGMENT_KEY, "component_code",
+        "planning_group", "months", "miles", "reference_months",
         (base_r * F.col("scaling_real") * F.col("net_factor")).alias("real_rate"),
         (base_s * F.col("scaling_strategic") * F.col("net_factor")).alias("strategic_rate"))
 
 
 # ------------------------------------------------------------- unit branch
 
-def coverage_maturity(coverages: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Status at the cutoff, months in service, maturity and reference term per coverage."""
+def coverage_maturity(coverages: DataFrame, cutoff=DEFAULT_CUTOFF,
+                      carry: Sequence[str] = ()) -> DataFrame:
+    """Status at the cutoff, months in service, maturity and reference term per coverage.
+
+    ``carry`` names further coverage columns to keep (the rating segment).
+    """
     cutoff, _, report_date = reporting_cutoffs(cutoff)
     expired = F.coalesce(F.col("end_date") <= F.lit(cutoff), F.lit(False))
     mis = completed_months(F.col("in_service_date"), F.lit(report_date))
@@ -340,7 +365,7 @@ def coverage_maturity(coverages: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
             .withColumn("mature", rules.unit_maturity(F.col("months"), F.col("mis")))
             .withColumn("reference_term", rules.reference_term(F.col("months")))
             .select("vin", "engine_model", "emission_group", "in_service_date", "months", "miles",
-                    "package", "end_date", "status", "mis", "mature", "reference_term")
+                    "package", "end_date", "status", "mis", "mature", "reference_term", *carry)
             .distinct())
 
 
@@ -357,7 +382,8 @@ def segment_semi_join(coverages: DataFrame, time_factors: DataFrame) -> DataFram
     return coverages.join(seg, cond, "left_semi")
 
 
-def coverage_forecast(maturity: DataFrame, forecasts: DataFrame) -> DataFrame:
+def coverage_forecast(maturity: DataFrame, forecasts: DataFrame,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Coverages with forecast rate and remaining cost (expired: rate 1, nothing remaining).
 
     Joined on VIN alone, so a VIN with several forecast rows fans out;
@@ -376,7 +402,7 @@ def coverage_forecast(maturity: DataFrame, forecasts: DataFrame) -> DataFrame:
             .withColumn("in_service_month", month_year_label(F.col("in_service_date")))
             .select("vin", "engine_model", "emission_group", "in_service_date", "in_service_year",
                     "in_service_month", "months", "miles", "package", "status", "mis", "mature",
-                    "current_rate", "remaining_cost"))
+                    "current_rate", "remaining_cost", *carry))
 
 
 def unforecast_units(maturity: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -392,8 +418,8 @@ def _complete_key(df: DataFrame, cols) -> DataFrame:
     return df
 
 
-def cohort_summary(forecast: DataFrame, actuals: DataFrame, weighting: str = "claim_rows"
-                   ) -> DataFrame:
+def cohort_summary(forecast: DataFrame, actuals: DataFrame, weighting: str = "claim_rows",
+                   keys: Sequence[str] = COHORT_KEY) -> DataFrame:
     """Per cohort: summed rate and remaining cost, units, mean MIS and maturity, shares.
 
     ``weighting="claim_rows"`` joins actual cost on VIN first, so a unit with
@@ -406,7 +432,7 @@ def cohort_summary(forecast: DataFrame, actuals: DataFrame, weighting: str = "cl
         rows = forecast
     else:
         raise ValueError(f"unknown weighting {weighting!r}")
-    summary = (_complete_key(rows, COHORT_KEY).groupBy(*COHORT_KEY)
+    summary = (_complete_key(rows, keys).groupBy(*keys)
                .agg(F.sum("current_rate").cast("decimal(38,2)").alias("current_rate"),
                     F.sum("remaining_cost").cast("decimal(38,2)").alias("remaining_cost"),
                     F.count_distinct("vin").alias("units"),
@@ -418,15 +444,16 @@ def cohort_summary(forecast: DataFrame, actuals: DataFrame, weighting: str = "cl
             .withColumn("emission_year", F.concat_ws("-", "emission_group", "in_service_year"))
             .withColumn("remaining_share", remaining)
             .withColumn("paid_share", F.lit(1.0) - F.col("remaining_share"))
-            .select(*COHORT_KEY, "emission_year", "current_rate", "remaining_cost", "units",
+            .select(*keys, "emission_year", "current_rate", "remaining_cost", "units",
                     "avg_mis", "mature_share", "remaining_share", "paid_share"))
 
 
-def cohort_actuals(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
+def cohort_actuals(forecast: DataFrame, actuals: DataFrame,
+                   keys: Sequence[str] = COHORT_KEY) -> DataFrame:
     """Actual cost to the cutoff per cohort and component (once per coverage row)."""
     rows = forecast.join(actuals.select("vin", "component_code", "actual_cost"), "vin")
-    return (_complete_key(rows, [*COHORT_KEY, "component_code"])
-            .groupBy(*COHORT_KEY, "component_code")
+    return (_complete_key(rows, [*keys, "component_code"])
+            .groupBy(*keys, "component_code")
             .agg(F.sum("actual_cost").cast("decimal(38,2)").alias("actual_cost")))
 
 
@@ -439,11 +466,12 @@ def package_components(forecasts: DataFrame, coverage_components: DataFrame) ->
 
 
 def cohort_component_grid(summary: DataFrame, components: DataFrame,
-                          actuals_by_cohort: DataFrame) -> DataFrame:
+                          actuals_by_cohort: DataFrame,
+                          keys: Sequence[str] = COHORT_KEY) -> DataFrame:
     """Cohorts expanded to their package's covered components, with actual cost attached."""
     grid = summary.join(components, "package", "left")
-    return (grid.join(actuals_by_cohort, [*COHORT_KEY, "component_code"], "left")
-            .select(*COHORT_KEY, "emission_year", "current_rate", "remaining_cost", "units",
+    return (grid.join(actuals_by_cohort, [*keys, "component_code"], "left")
+            .select(*keys, "emission_year", "current_rate", "remaining_cost", "units",
                     "avg_mis", "mature_share", "remaining_share", "paid_share", "component_code",
                     "component_name", "actual_cost"))
 
@@ -459,21 +487,24 @@ def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFr
                       ) -> DataFrame:
     """Planned rate per cohort and component, split into paid and remaining, beside actuals.
 
+    ``grid`` is the cohort-component grid keyed by cohort and rating segment.
     Cohorts of planned engines take the plan from their engine; rates join on
-    plan, emission-year, engine, component and sold term (missing rates are
-    0 before the join); cohorts without a match are filled from the nearest
-    emission-year of the same plan, engine, component and term.
+    plan, emission-year, engine, segment, component and sold term (missing
+    rates are 0 before the join); cohorts without a match are filled from
+    the nearest emission-year of the same plan, engine, segment, component
+    and term.
     """
     engines = planned_engines.select("plan_id", "engine_model").distinct()
-    rated = (rates.select("plan_id", "emission_year", "engine_model", "component_code", "months",
-                          "miles", F.coalesce("strategic_rate", F.lit(0.0)).alias("strategic_rate"),
+    rated = (rates.select("plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
+                          "component_code", "months", "miles", F.coalesce("strategic_rate", F.lit(0.0)).alias("strategic_rate"),
                           F.coalesce("real_rate", F.lit(0.0)).alias("real_rate")))
     joined = (grid.join(engines, "engine_model")
-              .join(rated, ["plan_id", "emission_year", "engine_model", "component_code",
-                            "months", "miles"], "left"))
+              .join(rated, ["plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
+                            "component_code", "months", "miles"], "left"))
     order = ["emission_year", "emission_group", "in_service_year", "in_service_month",
              "package", "status"]
-    filled = group_fill(joined, ["plan_id", "engine_model", "component_code", "miles", "months"],
+    filled = group_fill(joined, ["plan_id", "engine_model", *SEGMENT_KEY, "component_code",
+                                 "miles", "months"],
                         order, ["strategic_rate", "real_rate"])
     units = F.col("units").cast("double")
     return (filled
@@ -524,21 +555,24 @@ class RatePlanInputs:
         self.forecasts = forecasts
         self.actuals = extracts.actuals_to_cutoff(t.claim_lines, repair_cutoff, paid_cutoff)
 
-    def maturity(self) -> DataFrame:
-        return coverage_maturity(self.coverages, self.cutoff)
+    def maturity(self, carry: Sequence[str] = ()) -> DataFrame:
+        return coverage_maturity(self.coverages, self.cutoff, carry)
 
-    def forecast(self) -> DataFrame:
-        return coverage_forecast(self.maturity(), self.forecasts)
+    def forecast(self, carry: Sequence[str] = ()) -> DataFrame:
+        return coverage_forecast(self.maturity(carry), self.forecasts, carry)
 
     def summary(self) -> DataFrame:
         return cohort_summary(self.forecast(), self.actuals)
 
-    def grid(self) -> DataFrame:
-        fc = self.forecast()
-        return cohort_component_grid(cohort_summary(fc, self.actuals),
+    def grid(self, segmented: bool = False) -> DataFrame:
+        """Cohort-component grid; ``segmented`` adds the rating segment to the cohort key."""
+        carry = SEGMENT_KEY if segmented else ()
+        keys = (*COHORT_KEY, *carry)
+        fc = self.forecast(carry)
+        return cohort_component_grid(cohort_summary(fc, self.actuals, keys=keys),
                                      package_components(self.forecasts,
                                                         self.tables.coverage_components),
-                                     cohort_actuals(fc, self.actuals))
+                                     cohort_actuals(fc, self.actuals, keys), keys)
 
     def planned_engines(self) -> DataFrame:
         return self.costs.select("plan_id", "engine_model").distinct()
@@ -559,7 +593,7 @@ class RatePlanInputs:
                                self.mileage_factors)
 
     def report(self) -> DataFrame:
-        grid = self.grid()
+        grid = self.grid(segmented=True)
         return planned_vs_actual(grid, self.rates(grid), self.planned_engines())
 
 
@@ -713,7 +747,7 @@ def planned_vs_actual_report(spark: SparkSession, base_dir: str,
     return RatePlanInputs(spark, base_dir, cutoff).report()
 
 
-REPORT_ORDER = ("plan_id", *COHORT_KEY, "component_code")
+REPORT_ORDER = ("plan_id", *COHORT_KEY, *SEGMENT_KEY, "component_code")
 
 
 def rate_report_export(report: DataFrame, path: str, run_date, n_parts: int = 2) -> str:
