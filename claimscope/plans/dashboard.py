@@ -109,8 +109,9 @@ def dealer_scorecard(claims: DataFrame, period: ReportingPeriod,
     """
     keys = list(keys)
     lo, hi = period.window(*window)
-    labelled = (claims.withColumn("dealer", rules.dealer_label(F.col("dealer_code"),
-                                                                F.col("dealer_name")))
+    label = (rules.dealer_label(F.col("dealer_code"), F.col("dealer_name"))
+             if "dealer_code" in claims.columns else F.col("dealer_name"))
+    labelled = (claims.withColumn("dealer", label)
                 .where(F.col("dealer").isNotNull()))
     types = labelled.select(*keys, "dealer", "dealer_type_code").distinct()
     totals = exposure.window_totals(labelled, [*keys, "dealer"], {"w": (lo, hi)})
