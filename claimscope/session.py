@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 # Session settings every job relies on: ANSI off would hide bad casts, so it
 # stays on; UTC keeps dates stable; AQE coalesces small shuffles, splits
 # skewed partitions and turns a join into a broadcast only after measuring
-# the side at runtime.
+# the side at runtime. Streaming state (the line ids already ingested) lives
+# in RocksDB on local disk with changelog checkpoints, so it can outgrow
+# executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +26,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
