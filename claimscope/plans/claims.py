@@ -104,13 +104,14 @@ def claim_frequency_by_mis(claim_lines: DataFrame, vehicles: DataFrame,
                .select(calendar_month_diff(F.col("in_service_date"), end).alias("horizon"))
                .where(F.col("horizon") >= 0)
                .groupBy("horizon").agg(F.count(F.lit(1)).alias("vins")))
+    # The spine has max_mis + 1 rows whatever the data, so it is the side
+    # that is broadcast into the range join with the horizon histogram.
     spine = spark.range(0, max_mis + 1).select(F.col("id").cast("int").alias("mis"))
-    exposed = (spine.join(F.broadcast(horizon), F.col("horizon") >= F.col("mis"), "left")
-               .groupBy("mis").agg(F.coalesce(F.sum("vins"), F.lit(0)).cast("bigint")
-                                   .alias("exposed")))
+    exposed = (horizon.join(F.broadcast(spine), F.col("horizon") >= F.col("mis"))
+               .groupBy("mis").agg(F.sum("vins").alias("exposed")))
     return (spine.join(claims, "mis", "left").join(exposed, "mis", "left")
             .select("mis", F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"),
-                    "exposed",
+                    F.coalesce("exposed", F.lit(0)).cast("bigint").alias("exposed"),
                     F.when(F.col("exposed") > 0, F.coalesce("claims", F.lit(0))
                            / F.col("exposed")).alias("rate")))
 

@@ -15,8 +15,10 @@ The cohort grid is then joined to the planned rates, missing rates are
 filled from neighbouring emission-years, and each rate is split into a paid
 and a remaining part by the cohort's forecast shares.
 
-Nothing is collected to the driver; small lookups become broadcasts only
-when adaptive execution measures them as small at runtime.
+Nothing is collected to the driver, and no join carries a broadcast hint:
+a lookup becomes a broadcast only when adaptive execution has measured it
+below ``spark.sql.autoBroadcastJoinThreshold`` at runtime, and stays a
+shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -306,7 +308,7 @@ def sold_term_scaling(time_factors: DataFrame, mileage_factors: DataFrame,
     ref = reference_term_rate(time_factors, mileage_factors)
     terms = (sold_terms.select("months", "miles").distinct()
              .withColumn("reference_months", rules.reference_term(F.col("months"))))
-    keyed = ref.join(F.broadcast(terms), "reference_months")
+    keyed = ref.join(terms, "reference_months")
     t = time.select(*_FACTOR_KEY, "months",
                     F.col("month_factor").alias("sold_month_factor"),
                     F.col("strategic_cost").alias("sold_strategic_cost"),
