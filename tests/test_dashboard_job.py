@@ -88,3 +88,40 @@ def test_dashboard_extract_round_trip(spark, tmp_path):
                                         F.count(F.lit(1)).alias("n"))
     for r in per.collect():
         assert (r.lo, r.hi) == (1, r.n)
+
+
+def test_portfolio_slices_match_portfolio_predicates(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = Tables(spark, base)
+    period = ReportingPeriod.of(d.DEFAULT_AS_OF, d.DEFAULT_MONTHS)
+    claims = d.CHASSIS.load_claims(t, period).collect()
+    contracts = d.CHASSIS.load_contracts(t, period).collect()
+    want_claims, want_contracts = [], []
+    for c in claims:
+        p4 = (c.vehicle_class == "P4" and c.in_service_date is not None
+              and c.failure_date is not None)
+        names = ["ALL"] + (["P4"] if p4 else []) + \
+            [code for code in d.P4_COMPONENTS if p4 and c.component_code == code]
+        want_claims += [(n, c.claim_id, c.vin) for n in names]
+    for c in contracts:
+        p4 = c.base_model in d.P4_CONTRACT_MODELS
+        names = ["ALL"] + (["P4", *d.P4_COMPONENTS] if p4 else [])
+        want_contracts += [(n, c.vin) for n in names]
+    got = j.portfolio_slices_report(spark, base).collect()
+    assert sorted((r.portfolio, r.claim_id, r.vin) for r in got if r.source == "claim") \
+        == sorted(want_claims)
+    assert sorted((r.portfolio, r.vin) for r in got if r.source == "contract") \
+        == sorted(want_contracts)
+
+
+def test_chassis_dashboard_extract_round_trip(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = str(tmp_path / "chassis")
+    wide = j.chassis_dashboard_report(spark, base, output_dir=out)
+    names = {p.name for p in d.CHASSIS_PORTFOLIOS}
+    assert {r.portfolio for r in wide.select("portfolio").distinct().collect()} == names
+    layout = j.panel_layout_report(spark, base)
+    cols = [c for c in layout.columns]
+    assert sorted(wide.columns) == sorted(cols)
+    assert wide.select(*cols).exceptAll(layout.select(*cols)).count() == 0
+    assert layout.select(*cols).exceptAll(wide.select(*cols)).count() == 0
