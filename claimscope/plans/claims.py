@@ -116,24 +116,33 @@ def claim_frequency_by_mis(claim_lines: DataFrame, vehicles: DataFrame,
                            / F.col("exposed")).alias("rate")))
 
 
-def repeat_repairs(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_DAYS,
-                   claim_types: Sequence[str] = ("EXTENDED", "BASE")) -> DataFrame:
-    """Pairs of claims on one vehicle and component where the later failure follows the
+def repair_spans(claim_lines: DataFrame,
+                 claim_types: Sequence[str] = ("EXTENDED", "BASE"),
+                 with_dealer: bool = False) -> DataFrame:
+    """One repair per vehicle, component and claim: earliest failure and latest repair
+    (and, ``with_dealer``, the dealer of the claim's first line for that component)."""
+    aggs = [F.min("failure_date").alias("failure_date"),
+            F.max("repair_date").alias("repair_date")]
+    if with_dealer:
+        aggs.append(F.min(F.struct("line_id", "dealer_code")).dealer_code.alias("dealer_code"))
+    return (claim_lines
+            .where(F.col("claim_type").isin(*claim_types) & F.col("vin").isNotNull()
+                   & F.col("component_code").isNotNull() & F.col("failure_date").isNotNull()
+                   & F.col("repair_date").isNotNull())
+            .groupBy("vin", "component_code", "claim_id")
+            .agg(*aggs))
+
+
+def repeat_pairs(spans: DataFrame, within_days: int = REPEAT_WITHIN_DAYS) -> DataFrame:
+    """Pairs of repairs on one vehicle and component where the later failure follows the
     earlier repair by 1 to ``within_days`` days.
 
-    A range join by time bucket: each earlier claim is keyed by the bucket
-    of its repair date and the next bucket, each later claim by the bucket
-    of its failure date, and the pair is tested only inside one bucket. A
+    A range join by time bucket: each earlier repair is keyed by the bucket
+    of its repair date and the next bucket, each later one by the bucket of
+    its failure date, and the pair is tested only inside one bucket. A
     vehicle with many claims on one part is thus never expanded to all its
     pairs, only to claims less than two buckets apart.
     """
-    spans = (claim_lines
-             .where(F.col("claim_type").isin(*claim_types) & F.col("vin").isNotNull()
-                    & F.col("component_code").isNotNull() & F.col("failure_date").isNotNull()
-                    & F.col("repair_date").isNotNull())
-             .groupBy("vin", "component_code", "claim_id")
-             .agg(F.min("failure_date").alias("failure_date"),
-                  F.max("repair_date").alias("repair_date")))
     epoch = F.lit(dt.date(1970, 1, 1))
 
     def bucket(day: str) -> Column:
@@ -154,6 +163,35 @@ def repeat_repairs(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_DAYS
                     days.cast("int").alias("days")))
 
 
+def repeat_repairs(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_DAYS,
+                   claim_types: Sequence[str] = ("EXTENDED", "BASE")) -> DataFrame:
+    """Claims that repair a component on a vehicle again within ``within_days`` days
+    after an earlier claim's repair, one row per (prior, repeat) pair."""
+    return repeat_pairs(repair_spans(claim_lines, claim_types), within_days)
+
+
+def dealer_repeat_rate(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_DAYS,
+                       claim_types: Sequence[str] = ("EXTENDED", "BASE")) -> DataFrame:
+    """Per dealer: repairs, repairs followed by a repeat repair within ``within_days``
+    days, and their share.
+
+    A repair is counted as repeated once, however many repeats follow it. The
+    repeated repairs are matched back to their repair by key (a shuffle join
+    on vehicle, component and claim), then each dealer's counts are summed
+    with map-side partial aggregation, so a dealer with a large share of all
+    repairs is combined in every task before the shuffle.
+    """
+    spans = repair_spans(claim_lines, claim_types, with_dealer=True)
+    repeated = (repeat_pairs(spans, within_days)
+                .select("vin", "component_code", F.col("prior_claim_id").alias("claim_id"))
+                .distinct().withColumn("_repeated", F.lit(1)))
+    return (spans.join(repeated, ["vin", "component_code", "claim_id"], "left")
+            .groupBy("dealer_code")
+            .agg(F.count(F.lit(1)).alias("repairs"),
+                 F.count("_repeated").alias("repeated"))
+            .withColumn("repeat_rate", F.col("repeated") / F.col("repairs")))
+
+
 def claims_outside_coverage(claim_lines: DataFrame, contracts: DataFrame,
                             sentinel: str = "1900-01-01") -> DataFrame:
     """Extended claims whose vehicle had no registered contract of the claim's product
@@ -257,6 +295,10 @@ def repeat_repairs_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeat_repairs(Tables(spark, base_dir).claim_lines)
 
 
+def dealer_repeat_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dealer_repeat_rate(Tables(spark, base_dir).claim_lines)
+
+
 def claims_outside_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return claims_outside_coverage(t.claim_lines, t.contracts)

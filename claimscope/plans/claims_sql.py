@@ -53,6 +53,24 @@ WHERE p.claim_id <> r.claim_id AND r.failure_date > p.repair_date
   AND r.failure_date - p.repair_date <= 90
 """
 
+DEALER_REPEAT_RATE_SQL = """
+WITH s AS (
+  SELECT vin, component_code, claim_id, min(failure_date) AS fd, max(repair_date) AS rd,
+         arg_min(dealer_code, line_id) AS dealer_code
+  FROM claim_lines
+  WHERE claim_type IN ('EXTENDED', 'BASE') AND vin IS NOT NULL AND component_code IS NOT NULL
+    AND failure_date IS NOT NULL AND repair_date IS NOT NULL
+  GROUP BY 1, 2, 3),
+p AS (
+  SELECT DISTINCT a.vin, a.component_code, a.claim_id
+  FROM s a JOIN s b ON a.vin = b.vin AND a.component_code = b.component_code
+  WHERE a.claim_id <> b.claim_id AND b.fd > a.rd AND b.fd - a.rd <= 90)
+SELECT s.dealer_code, count(*) AS repairs, count(p.claim_id) AS repeated,
+       count(p.claim_id) / count(*) AS repeat_rate
+FROM s LEFT JOIN p USING (vin, component_code, claim_id)
+GROUP BY 1
+"""
+
 CLAIMS_OUTSIDE_COVERAGE_SQL = f"""
 WITH c AS (
   SELECT claim_id, vin, product_type, failure_date, sum(cost) AS cost

@@ -15,6 +15,7 @@ CASES = [
     ("late_claim_lines", c.late_claim_lines_report, q.LATE_CLAIM_LINES_SQL),
     ("claim_frequency_by_mis", c.claim_frequency_by_mis_report, q.CLAIM_FREQUENCY_BY_MIS_SQL),
     ("repeat_repairs", c.repeat_repairs_report, q.REPEAT_REPAIRS_SQL),
+    ("dealer_repeat_rate", c.dealer_repeat_rate_report, q.DEALER_REPEAT_RATE_SQL),
     ("claims_outside_coverage", c.claims_outside_coverage_report, q.CLAIMS_OUTSIDE_COVERAGE_SQL),
     ("customer_name_variants", c.customer_name_variants_report, q.CUSTOMER_NAME_VARIANTS_SQL),
     ("dealer_component_cost", c.dealer_component_cost_report, q.DEALER_COMPONENT_COST_SQL),
@@ -86,6 +87,28 @@ def test_repeat_repairs_hand_cases(spark):
     assert got == [("V1", "P1", "A", "B", 90), ("V1", "P2", "D", "E", 1)]
 
 
+def test_dealer_repeat_rate_hand_cases(spark):
+    # Made-up claims: D1's repair A is followed by two repeats (B at D2, C at D1) but
+    # counts once; B is repeated by C; D1's repairs C, E and F are not repeated (F comes a
+    # year after E); claim A's first line names its dealer, not the second.
+    d = dt.date
+    rows = [
+        (1, "A", "V1", "EXTENDED", "P1", d(2020, 1, 1), d(2020, 1, 10), "D1"),
+        (2, "A", "V1", "EXTENDED", "P1", d(2020, 1, 2), d(2020, 1, 10), "D9"),
+        (3, "B", "V1", "EXTENDED", "P1", d(2020, 2, 1), d(2020, 2, 2), "D2"),
+        (4, "C", "V1", "BASE", "P1", d(2020, 3, 1), d(2020, 3, 2), "D1"),
+        (5, "E", "V2", "EXTENDED", "P2", d(2020, 1, 1), d(2020, 1, 2), "D1"),
+        (6, "F", "V2", "EXTENDED", "P2", d(2021, 1, 1), d(2021, 1, 2), "D1"),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, claim_id string, vin string, "
+                                        "claim_type string, component_code string, "
+                                        "failure_date date, repair_date date, "
+                                        "dealer_code string")
+    got = {r.dealer_code: (r.repairs, r.repeated, r.repeat_rate)
+           for r in c.dealer_repeat_rate(lines).collect()}
+    assert got == {"D1": (4, 1, 0.25), "D2": (1, 1, 1.0)}
+
+
 def test_customer_cost_trend_gap_year(spark):
     # Made-up lines: a customer with no lines in 2021 has prior cost 0 in 2022.
     rows = [
