@@ -25,7 +25,7 @@ from ..functions import rules
 from ..functions.dates import ReportingPeriod
 from ..operators import exposure
 from ..operators.layout import side_by_side
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from ..sources import sinks
 from ..sources.tables import Tables
 from .dashboard import (CHASSIS, DEFAULT_AS_OF, DEFAULT_MONTHS, ENGINE, DashboardPreset,
@@ -98,9 +98,19 @@ def customer_panel(contracts: DataFrame, claims: DataFrame, mapping: DataFrame,
 
 
 def dashboard_panels(contracts: DataFrame, claims: DataFrame, period: ReportingPeriod,
-                     preset: DashboardPreset) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every panel of every portfolio, keyed by extract suffix, with its row order."""
+                     preset: DashboardPreset, materialize: bool = False
+                     ) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every panel of every portfolio, keyed by extract suffix, with its row order.
+
+    With ``materialize``, the tagged contracts and claims are checkpointed
+    once, so the panels (each materialised on its own to number its rows)
+    read them back instead of scanning and rolling up the claim lines again.
+    """
     tagged_contracts, tagged_claims, mapping = portfolio_slices(contracts, claims, preset)
+    if materialize:
+        checkpoint_root(contracts.sparkSession)
+        tagged_contracts = tagged_contracts.checkpoint()
+        tagged_claims = tagged_claims.checkpoint()
     broad = [p.name for p in preset.portfolios if p.kind == "broad"]
     component = [p.name for p in preset.portfolios if p.kind == "component"]
     broad_claims = tagged_claims.where(F.col("portfolio").isin(broad))
@@ -144,7 +154,8 @@ def run_dashboard(spark: SparkSession, base_dir: str, preset: DashboardPreset,
     read back with its original column types."""
     t, period = Tables(spark, base_dir), ReportingPeriod.of(as_of, n_months)
     wide = panel_layout(dashboard_panels(preset.load_contracts(t, period),
-                                         preset.load_claims(t, period), period, preset))
+                                         preset.load_claims(t, period), period, preset,
+                                         materialize=True))
     wide = wide.repartition("portfolio")
     path = output_dir or run_folder(spark, f"{preset.product.lower()}_dashboard")
     sinks.write_extract(wide, path, ["portfolio"])
