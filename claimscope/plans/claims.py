@@ -42,7 +42,7 @@ def late_claim_lines(claim_lines: DataFrame, late_after_days: int = LATE_AFTER_D
     """Per paid month: lines, lines loaded more than ``late_after_days`` after payment,
     their cost and share."""
     lines = distinct_lines(claim_lines, ["paid_date", "loaded_at", "cost"])
-    due = F.date_add("paid_date", late_after_days).cast("timestamp")
+    due = F.date_add("paid_date", late_after_days).cast("timestamp_ntz")
     late = F.col("loaded_at") > due
     return (lines.groupBy(F.trunc("paid_date", "month").alias("paid_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
