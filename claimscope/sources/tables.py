@@ -26,6 +26,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Columns of a service price list once its key is named like the claim lines'.
+PRICE_LIST_COLUMNS = (("component_code", "string"), ("item_model", "string"),
+                      ("service_type", "string"), ("list_price", "decimal(18,2)"))
+
+
+def read_price_list(spark: SparkSession, path: str, key_column: str = "component_code",
+                    fmt: str = "csv") -> DataFrame:
+    """A maintenance price list kept as a file (headed CSV or Parquet).
+
+    The file may name its service-code column differently (``key_column``);
+    it is renamed to ``component_code`` so the list joins to claim lines.
+    CSV is read with an explicit schema, never by inference, so codes keep
+    their leading zeros and prices stay decimals.
+    """
+    ddl = ", ".join(f"`{key_column if name == 'component_code' else name}` {kind}"
+                    for name, kind in PRICE_LIST_COLUMNS)
+    reader = spark.read.schema(ddl)
+    raw = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    return raw.withColumnRenamed(key_column, "component_code")
+
+
 class Tables:
     """Lazy access to every table under one folder: ``Tables(spark, d).claim_lines``."""
 
