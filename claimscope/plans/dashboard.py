@@ -423,6 +423,35 @@ def portfolio_monthly_cost_report(spark: SparkSession, base_dir: str, as_of=DEFA
                     F.coalesce("claim_count", F.lit(0).cast("bigint")).alias("claim_count")))
 
 
+def portfolio_component_share(tagged_claims: DataFrame, desc_col: str = "component_desc"
+                              ) -> DataFrame:
+    """Per portfolio, month and component description: claim cost, claim count and the
+    component's share of the portfolio's cost in that month.
+
+    Claims without a description form their own row, so the shares of a
+    portfolio-month sum to 1; the share is null when the month's cost nets
+    to 0. The share window is partitioned by portfolio and month, so each
+    group holds one row per component description, however many claims
+    the month has.
+    """
+    per = (tagged_claims
+           .groupBy("portfolio", F.last_day("paid_date").alias("month_end"), desc_col)
+           .agg(F.coalesce(F.sum("total_cost"), F.lit(0)).cast("decimal(38,2)")
+                .alias("total_cost"),
+                F.count(F.lit(1)).alias("claim_count")))
+    month_cost = F.sum("total_cost").over(Window.partitionBy("portfolio", "month_end"))
+    return per.withColumn("cost_share", F.when(month_cost != 0, F.col("total_cost").cast("double")
+                                               / month_cost.cast("double")))
+
+
+def portfolio_component_share_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                     n_months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Chassis component cost shares per portfolio and month of the period."""
+    t, p = Tables(spark, base_dir), _period(as_of, n_months)
+    return portfolio_component_share(_tag(chassis_claims_for(t, p), CHASSIS_PORTFOLIOS,
+                                          "claims"))
+
+
 def chassis_contracts_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                              n_months: int = DEFAULT_MONTHS) -> DataFrame:
     """Chassis contracts of the standard packages overlapping the period."""

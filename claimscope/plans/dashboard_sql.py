@@ -243,8 +243,8 @@ SELECT DISTINCT dealer_name,
 FROM ({ENGINE_CLAIMS_SQL})
 """
 
-PORTFOLIO_MONTHLY_COST_SQL = f"""
-WITH spine AS ({SPINE_SQL}),
+# Chassis claims of the period tagged with every portfolio they belong to.
+TAGGED_CHASSIS_CLAIMS_CTES = f"""
 cl AS (SELECT *, {VEHICLE_CLASS_EXPR} AS vehicle_class FROM ({CHASSIS_CLAIMS_SQL})),
 tagged AS (
   SELECT 'ALL' AS portfolio, * FROM cl
@@ -255,7 +255,23 @@ tagged AS (
   SELECT component_code, * FROM cl
   WHERE vehicle_class = 'P4' AND in_service_date IS NOT NULL AND failure_date IS NOT NULL
     AND component_code IN ('018-002-011', '002-010-037', '042-002-001', '034-004-217',
-                           '001-003-034', '001-001-002')),
+                           '001-003-034', '001-001-002'))"""
+
+PORTFOLIO_COMPONENT_SHARE_SQL = f"""
+WITH {TAGGED_CHASSIS_CLAIMS_CTES},
+c AS (SELECT portfolio, last_day(paid_date) AS month_end, component_desc,
+             coalesce(sum(total_cost), 0) AS total_cost, count(*) AS claim_count
+      FROM tagged GROUP BY 1, 2, 3)
+SELECT portfolio, month_end, component_desc, total_cost, claim_count,
+       CASE WHEN sum(total_cost) OVER (PARTITION BY portfolio, month_end) <> 0
+            THEN total_cost / sum(total_cost) OVER (PARTITION BY portfolio, month_end) END
+         AS cost_share
+FROM c
+"""
+
+PORTFOLIO_MONTHLY_COST_SQL = f"""
+WITH spine AS ({SPINE_SQL}),
+{TAGGED_CHASSIS_CLAIMS_CTES},
 names AS (SELECT unnest(['ALL', 'P4', '018-002-011', '002-010-037', '042-002-001',
                          '034-004-217', '001-003-034', '001-001-002']) AS portfolio),
 cost AS (SELECT portfolio, last_day(paid_date) AS month_end, sum(total_cost) AS total_cost,

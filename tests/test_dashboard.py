@@ -28,9 +28,28 @@ CASES = [
     ("failure_profiles", d.failure_profiles_report, q.FAILURE_PROFILES_SQL),
     ("dealer_types", d.dealer_types_report, q.DEALER_TYPES_SQL),
     ("portfolio_monthly_cost", d.portfolio_monthly_cost_report, q.PORTFOLIO_MONTHLY_COST_SQL),
+    ("portfolio_component_share", d.portfolio_component_share_report,
+     q.PORTFOLIO_COMPONENT_SHARE_SQL),
 ]
 
 
+def test_component_shares_sum_to_one_per_portfolio_month(spark):
+    import os
+    from pyspark.sql import functions as F
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    shares = d.portfolio_component_share_report(spark, base)
+    sums = (shares.where(F.col("cost_share").isNotNull())
+            .groupBy("portfolio", "month_end").agg(F.sum("cost_share").alias("s")))
+    assert sums.count() > 0
+    assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+    monthly = {(r.portfolio, r.month_end): (r.total_cost, r.claim_count)
+               for r in d.portfolio_monthly_cost_report(spark, base).collect()}
+    rolled = (shares.groupBy("portfolio", "month_end")
+              .agg(F.sum("total_cost").alias("c"), F.sum("claim_count").alias("n")).collect())
+    for r in rolled:
+        assert monthly[(r.portfolio, r.month_end)] == (r.c, r.n)
+
+
 @pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, scale, name, report, sql):
