@@ -64,6 +64,28 @@ def maintenance_costs(claims: DataFrame, vehicles: DataFrame,
             .select(*MAINTENANCE_COST_COLUMNS).distinct())
 
 
+def price_variance(costs: DataFrame) -> DataFrame:
+    """Paid amount against list price per service, equipment variant and list price.
+
+    ``costs`` are the rows of :func:`maintenance_costs`. A claim counts once
+    per price it matched (a service priced twice for a variant appears under
+    both prices); claims of unpriced variants form a row with a null price
+    and null differences. Every measure combines map-side, so a service and
+    variant holding most claims is pre-aggregated in each task.
+    """
+    diff = F.col("paid_amount") - F.col("list_price")
+    claims = costs.select("vin", "claim_id", "paid_date", "in_service_date", "component_code",
+                          "paid_amount", "item_model", "list_price").distinct()
+    return (claims.groupBy("component_code", "item_model", "list_price")
+            .agg(F.count(F.lit(1)).alias("claims"),
+                 F.coalesce(F.sum("paid_amount"), F.lit(0)).cast("decimal(38,2)")
+                 .alias("paid_total"),
+                 F.avg(diff).cast("double").alias("mean_difference"),
+                 F.min(diff).alias("min_difference"),
+                 F.max(diff).alias("max_difference"),
+                 F.count_if(F.col("paid_amount") > F.col("list_price")).alias("claims_over_list")))
+
+
 def service_item_models(claim_lines: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Pricing variant per distinct (service, VIN) of maintenance lines with a vehicle row."""
     pairs = (claim_lines.where(F.col("claim_type") == "MAINTENANCE_CONTRACT")
@@ -108,3 +130,10 @@ def maintenance_costs_report(spark: SparkSession, base_dir: str,
     path = output_dir or run_folder(spark, "maintenance_costs")
     sinks.write_extract(result, path)
     return sinks.read_extract(spark, path, result.schema)
+
+
+def maintenance_price_variance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid against list price per maintenance service, variant and price."""
+    t = Tables(spark, base_dir)
+    return price_variance(maintenance_costs(maintenance_claims_report(spark, base_dir),
+                                            t.vehicles, t.service_prices))

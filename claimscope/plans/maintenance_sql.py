@@ -94,3 +94,18 @@ FROM (SELECT *, {ITEM_MODEL_EXPR} AS item_model FROM k) k
 LEFT JOIN service_prices sp
   ON sp.component_code = k.component_code AND sp.item_model IS NOT DISTINCT FROM k.item_model
 """
+
+MAINTENANCE_PRICE_VARIANCE_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT vin, claim_id, paid_date, in_service_date, component_code, paid_amount,
+                  item_model, list_price
+  FROM ({MAINTENANCE_COSTS_SQL}))
+SELECT component_code, item_model, list_price, count(*) AS claims,
+       coalesce(sum(paid_amount), 0)::DECIMAL(38, 2) AS paid_total,
+       avg(paid_amount - list_price)::DOUBLE AS mean_difference,
+       min(paid_amount - list_price) AS min_difference,
+       max(paid_amount - list_price) AS max_difference,
+       count(*) FILTER (WHERE paid_amount > list_price) AS claims_over_list
+FROM m
+GROUP BY 1, 2, 3
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("engine_family", m.engine_family_report, q.ENGINE_FAMILY_SQL),
     ("service_item_model", m.service_item_model_report, q.SERVICE_ITEM_MODEL_SQL),
     ("maintenance_costs", m.maintenance_costs_report, q.MAINTENANCE_COSTS_SQL),
+    ("maintenance_price_variance", m.maintenance_price_variance_report,
+     q.MAINTENANCE_PRICE_VARIANCE_SQL),
 ]
 
 
@@ -52,3 +54,28 @@ def test_item_model_rules(spark):
         F.col("svc"), F.col("e"), F.col("t"), F.col("d"), F.col("a"), F.col("f")).alias("got"))
     for r in got.collect():
         assert r.want == r.got, r
+
+
+def test_price_variance_hand_cases(spark):
+    # Made-up priced claims: S1/A is priced twice (100 and 120), so its claim appears under
+    # both prices; S2/B is unpriced; a claim repeated by a second vehicle row counts once.
+    rows = [
+        ("V1", "C1", "S1", "110.00", "A", "100.00"),
+        ("V1", "C1", "S1", "110.00", "A", "120.00"),
+        ("V2", "C2", "S1", "90.00", "A", "100.00"),
+        ("V2", "C2", "S1", "90.00", "A", "100.00"),
+        ("V2", "C2", "S1", "90.00", "A", "120.00"),
+        ("V3", "C3", "S2", "50.00", "B", None),
+    ]
+    costs = spark.createDataFrame(rows, "vin string, claim_id string, component_code string, "
+                                        "paid string, item_model string, price string") \
+        .selectExpr("vin", "claim_id", "DATE'2020-01-01' AS paid_date",
+                    "DATE'2019-01-01' AS in_service_date", "component_code",
+                    "CAST(paid AS DECIMAL(28,2)) AS paid_amount", "item_model",
+                    "CAST(price AS DECIMAL(18,2)) AS list_price")
+    got = {(r.component_code, r.item_model, None if r.list_price is None else float(r.list_price)):
+           (r.claims, float(r.paid_total), r.mean_difference, r.claims_over_list)
+           for r in m.price_variance(costs).collect()}
+    assert got == {("S1", "A", 100.0): (2, 200.0, 0.0, 1),
+                   ("S1", "A", 120.0): (2, 200.0, -20.0, 0),
+                   ("S2", "B", None): (1, 50.0, None, 0)}
