@@ -122,7 +122,7 @@ def reference_term(months: Column) -> Column:
 
 
 def unit_maturity(months: Column, mis: Column) -> Column:
-    """1 when a unit has seen enough of its term to judge its cost, else 0."""
+    """1 when a unit has seen enough of its term to assess its cost, else 0."""
     mature = ((months < 48) & (mis >= 30)) | ((months >= 48) & (mis >= 36))
     return F.when(F.coalesce(mature, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
 
