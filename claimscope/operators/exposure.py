@@ -6,12 +6,14 @@ paid date lies inside it. Neither needs a join against the month list:
 
 * a claim's month is an arithmetic function of its paid date, so monthly
   sums are one grouped aggregate with one conditional buffer per month;
-* a contract's active month ends are found by filtering the (parameter
-  sized) array of month ends per row and exploding it inside the same stage.
-
-Distinct counts of units go through Spark's two-phase distinct aggregation,
-which shuffles on (group, unit) first, so one large customer is spread over
-many tasks.
+* a contract's active month ends are a bit mask computed from its own row
+  (bit k set when it is active at the k-th month end), so counting units per
+  month needs no row per contract and month: masks are OR-ed per unit in
+  one shuffle keyed by the unit, and each month's count is a sum of one bit
+  in a second, map-side combined aggregate.
+
+Distinct counts of units shuffle on (group, unit) first, so one large
+customer is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -35,16 +37,19 @@ def month_ends_array(period: ReportingPeriod) -> Column:
     return F.array(*[F.lit(d) for d in period.month_ends()])
 
 
-def active_months(contracts: DataFrame, period: ReportingPeriod,
-                  begin: str = "begin_date", end: str = "end_date") -> DataFrame:
-    """One row per contract and month end at which it is active (strict bounds).
+def active_month_mask(period: ReportingPeriod, begin: str = "begin_date",
+                      end: str = "end_date") -> Column:
+    """Bit k (k = 0 for the oldest month end) set when ``begin < month_end < end``.
 
-    A null bound is never active. Rows carry a ``month_end`` column.
+    A null bound is never active, so its bits stay clear.
     """
     b, e = F.col(begin), F.col(end)
-    active = F.filter(month_ends_array(period), lambda me: (me > b) & (me < e))
-    return (contracts.where(b.isNotNull() & e.isNotNull())
-            .withColumn("month_end", F.explode(active)))
+    bits = [F.when((F.lit(me) > b) & (F.lit(me) < e), F.lit(1 << k).cast("bigint"))
+            .otherwise(F.lit(0).cast("bigint")) for k, me in enumerate(period.month_ends())]
+    mask = bits[0]
+    for bit in bits[1:]:
+        mask = mask + bit
+    return mask
 
 
 def active_units_by_month(contracts: DataFrame, period: ReportingPeriod,
@@ -55,11 +60,24 @@ def active_units_by_month(contracts: DataFrame, period: ReportingPeriod,
     A tuple with a null part counts as a unit of its own. With ``keys``
     (e.g. a portfolio), counts are per key; ``key_values`` lists the keys
     to report (default: the keys present in ``contracts``).
+
+    Contracts never active in the period are dropped before any shuffle;
+    the rest are reduced to one active-month mask per unit (OR of its
+    contracts' masks), and the units active at each month end are counted
+    as a sum over one bit of the masks.
     """
     keys = list(keys)
-    counted = (active_months(contracts, period)
-               .select(*keys, "month_end", *unit_key).distinct()
-               .groupBy(*keys, "month_end").agg(F.count(F.lit(1)).alias("active_units")))
+    units = (contracts.select(*keys, *unit_key, active_month_mask(period).alias("_mask"))
+             .where(F.col("_mask") != 0)
+             .groupBy(*keys, *unit_key).agg(F.bit_or("_mask").alias("_mask")))
+    counts = [F.coalesce(F.sum(F.shiftright("_mask", k).bitwiseAND(F.lit(1))), F.lit(0))
+              for k in range(period.n_months)]
+    grouped = units.groupBy(*keys) if keys else units.groupBy()
+    zipped = F.arrays_zip(month_ends_array(period).alias("month_end"),
+                          F.array(*counts).alias("active_units"))
+    counted = (grouped.agg(zipped.alias("_m")).select(*keys, F.explode("_m").alias("_m"))
+               .select(*keys, F.col("_m.month_end").alias("month_end"),
+                       F.col("_m.active_units").alias("active_units")))
     if keys:
         base = key_values if key_values is not None else contracts.select(*keys).distinct()
         grid = base.select(*keys, F.explode(month_ends_array(period)).alias("month_end"))
