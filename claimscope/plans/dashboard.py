@@ -137,29 +137,35 @@ def component_change(claims: DataFrame, period: ReportingPeriod, desc_col: str,
 def failure_profiles(claims: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Cost by build year, distinct claims by odometer and in-service year, cost by MIS.
 
-    One row per profile and bucket; rows with a null key are left out.
+    One row per profile and bucket; rows with a null key are left out. The
+    claims are read once: each claim becomes one row per profile it has a
+    bucket in, and a single aggregate computes both measures, keeping the
+    distinct claim count for the odometer profile and the cost for the others.
     """
     keys = list(keys)
-    build = (claims.where(F.col("build_date").isNotNull())
-             .groupBy(*keys, F.year("build_date").cast("bigint").alias("bucket"))
-             .agg(F.sum("total_cost").cast("decimal(38,2)").alias("value"))
-             .select(*keys, F.lit("build_year").alias("profile"), "bucket",
-                     F.lit(None).cast("int").alias("in_service_year"), "value"))
-    odometer = (claims.where(F.col("odometer").isNotNull() & F.col("in_service_date").isNotNull())
-                .groupBy(*keys, F.col("odometer").cast("bigint").alias("bucket"),
-                         F.year("in_service_date").alias("in_service_year"))
-                .agg(F.count_distinct("claim_id").cast("decimal(38,2)").alias("value"))
-                .select(*keys, F.lit("odometer").alias("profile"), "bucket",
-                        "in_service_year", "value"))
-    mis = calendar_month_diff(F.col("in_service_date"), F.col("failure_date"))
-    by_mis = (claims.where(F.col("failure_date").isNotNull()
-                           & F.col("in_service_date").isNotNull())
-              .groupBy(*keys, mis.cast("bigint").alias("bucket"))
-              .agg(F.sum("total_cost").cast("decimal(38,2)").alias("value"))
-              .select(*keys, F.lit("mis").alias("profile"), "bucket",
-                      F.lit(None).cast("int").alias("in_service_year"), "value"))
-    return build.unionByName(odometer).unionByName(by_mis) \
-        .select(*keys, "profile", "bucket", "in_service_year", "value")
+    isd, fd, bd = F.col("in_service_date"), F.col("failure_date"), F.col("build_date")
+
+    def entry(profile: str, bucket: Column, in_service_year: Column) -> Column:
+        return F.struct(F.lit(profile).alias("profile"), bucket.cast("bigint").alias("bucket"),
+                        in_service_year.cast("int").alias("in_service_year"))
+
+    no_year = F.lit(None)
+    entries = F.array(
+        F.when(bd.isNotNull(), entry("build_year", F.year(bd), no_year)),
+        F.when(F.col("odometer").isNotNull() & isd.isNotNull(),
+               entry("odometer", F.col("odometer"), F.year(isd))),
+        F.when(fd.isNotNull() & isd.isNotNull(),
+               entry("mis", calendar_month_diff(isd, fd), no_year)))
+    rows = (claims.select(*keys, "claim_id", "total_cost",
+                          F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_p"))
+            .select(*keys, "claim_id", "total_cost", "_p.profile", "_p.bucket",
+                    "_p.in_service_year"))
+    grouped = (rows.groupBy(*keys, "profile", "bucket", "in_service_year")
+               .agg(F.sum("total_cost").alias("_cost"),
+                    F.count_distinct("claim_id").alias("_claims")))
+    value = F.when(F.col("profile") == "odometer", F.col("_claims")).otherwise(F.col("_cost"))
+    return grouped.select(*keys, "profile", "bucket", "in_service_year",
+                          value.cast("decimal(38,2)").alias("value"))
 
 
 def dealer_types(claims: DataFrame) -> DataFrame:
