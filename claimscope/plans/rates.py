@@ -774,11 +774,18 @@ def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
                               n_parts: int = 2) -> DataFrame:
     """The whole accuracy job for the chosen plans (default: every plan whose lines agree).
 
-    Coverages and forecasts are limited to the segments the plans price;
-    the report is checkpointed once, exported as dated parts, and returned.
+    Coverages and forecasts are limited to the segments the plans price.
+    The inputs that grow with the data (coverages, forecasts, actual cost)
+    are checkpointed first: the report uses each in several branches whose
+    column needs differ, so without it the claim lines and contracts would
+    be scanned and rolled up once per branch. The report is checkpointed
+    once, exported as dated parts, and returned.
     """
     inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True)
     checkpoint_root(spark)
+    inputs.coverages = inputs.coverages.checkpoint()
+    inputs.forecasts = inputs.forecasts.checkpoint()
+    inputs.actuals = inputs.actuals.checkpoint()
     report = inputs.report().checkpoint()
     path = output_dir or run_folder(spark, "rate_plan_accuracy")
     rate_report_export(report, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)

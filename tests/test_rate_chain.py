@@ -261,3 +261,17 @@ def test_rate_report_export_round_trip(spark, tmp_path):
     parts = sorted(p for p in os.listdir(os.path.join(out, "run_date=2021-04-01"))
                    if p.startswith("part-"))
     assert 1 <= len(parts) <= 3
+
+
+def test_rate_job_equals_report_of_its_inputs(spark, tmp_path):
+    out = str(tmp_path / "job")
+    job = r.rate_plan_accuracy_report(spark, _base(), output_dir=out, run_date="2021-04-01")
+    plain = r.RatePlanInputs(spark, _base(), segment_filter=True).report()
+    cols = plain.columns
+    numeric = [c for c, t in plain.dtypes if t == "double"]
+    rounded = [F.round(c, 6).alias(c) if c in numeric else F.col(c) for c in cols]
+    assert job.count() == plain.count()
+    assert job.select(*rounded).exceptAll(plain.select(*rounded)).count() == 0
+    exported = spark.read.option("header", True).schema(
+        plain.schema.add("run_date", "string")).csv(out)
+    assert exported.count() == plain.count()
