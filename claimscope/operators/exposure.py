@@ -126,10 +126,11 @@ def monthly_totals(claims: DataFrame, period: ReportingPeriod, keys: Sequence[st
 
 def window_totals(claims: DataFrame, keys: Sequence[str], windows: dict,
                   date_col: str = "paid_date", cost_col: str = "total_cost",
-                  with_counts: bool = True) -> DataFrame:
+                  with_counts: bool = True, extra: Sequence[Column] = ()) -> DataFrame:
     """Cost (and claim rows) per key in each named ``(start, end)`` date window.
 
     One aggregate pass computes every window; a window without claims is 0.
+    ``extra`` aggregates are computed in the same pass.
     """
     d = F.col(date_col)
     aggs = []
@@ -140,7 +141,7 @@ def window_totals(claims: DataFrame, keys: Sequence[str], windows: dict,
         if with_counts:
             aggs.append(F.count_if(F.coalesce(hit, F.lit(False))).cast("bigint")
                         .alias(f"{name}_count"))
-    return claims.groupBy(*keys).agg(*aggs)
+    return claims.groupBy(*keys).agg(*aggs, *extra)
 
 
 def overlapping_units(contracts: DataFrame, window_start, window_end,

@@ -105,7 +105,10 @@ def dealer_scorecard(claims: DataFrame, period: ReportingPeriod,
     """Cost, claims and CPC per dealer (``code_name``) and type code in a trailing window.
 
     Totals are per dealer over all its type codes, so a dealer listed with
-    two type codes shows the same totals on both rows.
+    two type codes shows the same totals on both rows. One aggregate per
+    dealer computes the totals and collects the dealer's type codes (a set
+    bounded by the code list; wrapped in a struct so a null code is kept),
+    which are then exploded into one row each.
     """
     keys = list(keys)
     lo, hi = period.window(*window)
@@ -113,11 +116,14 @@ def dealer_scorecard(claims: DataFrame, period: ReportingPeriod,
              if "dealer_code" in claims.columns else F.col("dealer_name"))
     labelled = (claims.withColumn("dealer", label)
                 .where(F.col("dealer").isNotNull()))
-    types = labelled.select(*keys, "dealer", "dealer_type_code").distinct()
-    totals = exposure.window_totals(labelled, [*keys, "dealer"], {"w": (lo, hi)})
-    return (types.join(totals, [*keys, "dealer"], "left")
-            .select(*keys, "dealer", "dealer_type_code",
-                    F.col("w_cost").alias("total_cost"), F.col("w_count").alias("claim_count"))
+    types = F.collect_set(F.struct("dealer_type_code")).alias("_types")
+    totals = exposure.window_totals(labelled, [*keys, "dealer"], {"w": (lo, hi)},
+                                    extra=[types])
+    return (totals.select(*keys, "dealer", F.explode("_types").alias("_t"),
+                          F.col("w_cost").alias("total_cost"),
+                          F.col("w_count").alias("claim_count"))
+            .select(*keys, "dealer", F.col("_t.dealer_type_code").alias("dealer_type_code"),
+                    "total_cost", "claim_count")
             .withColumn("cpc", rules.guarded_ratio(F.col("total_cost"), F.col("claim_count"))))
 
 
