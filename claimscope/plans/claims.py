@@ -133,34 +133,55 @@ def repair_spans(claim_lines: DataFrame,
             .agg(*aggs))
 
 
-def repeat_pairs(spans: DataFrame, within_days: int = REPEAT_WITHIN_DAYS) -> DataFrame:
-    """Pairs of repairs on one vehicle and component where the later failure follows the
-    earlier repair by 1 to ``within_days`` days.
+def _repair_roles(spans: DataFrame, within_days: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Each repair twice over: as a possible prior (keyed by the bucket of its repair date and
+    the next bucket) and as a possible repeat (keyed by the bucket of its failure date).
 
-    A range join by time bucket: each earlier repair is keyed by the bucket
-    of its repair date and the next bucket, each later one by the bucket of
-    its failure date, and the pair is tested only inside one bucket. A
-    vehicle with many claims on one part is thus never expanded to all its
-    pairs, only to claims less than two buckets apart.
+    Both roles come from one explode over both dates, so the two sides of
+    the pair join share one span aggregate and Spark reuses its shuffle
+    instead of scanning and rolling up the claim lines once per side.
     """
     epoch = F.lit(dt.date(1970, 1, 1))
 
     def bucket(day: str) -> Column:
         return F.floor(F.datediff(F.col(day), epoch) / within_days)
 
-    prior = spans.select("vin", "component_code", F.col("claim_id").alias("prior_claim_id"),
-                         F.col("repair_date").alias("prior_repair"),
-                         F.explode(F.array(bucket("repair_date"), bucket("repair_date") + 1))
-                         .alias("bucket"))
-    repeat = spans.select("vin", "component_code", F.col("claim_id").alias("repeat_claim_id"),
-                          F.col("failure_date").alias("repeat_failure"),
-                          bucket("failure_date").alias("bucket"))
+    def role(name: str, key: Column) -> Column:
+        return F.struct(F.lit(name).alias("role"), key.alias("bucket"))
+
+    roles = F.array(role("prior", bucket("repair_date")),
+                    role("prior", bucket("repair_date") + 1),
+                    role("repeat", bucket("failure_date")))
+    return (spans.select("vin", "component_code", "claim_id", "failure_date", "repair_date",
+                         *carry, F.explode(roles).alias("_r"))
+            .select("vin", "component_code", "claim_id", "failure_date", "repair_date", *carry,
+                    "_r.role", "_r.bucket"))
+
+
+def _pairs_of(roles: DataFrame, within_days: int, carry: Sequence[str] = ()) -> DataFrame:
+    prior = roles.where(F.col("role") == "prior").select(
+        "vin", "component_code", "bucket", F.col("claim_id").alias("prior_claim_id"),
+        F.col("repair_date").alias("prior_repair"), *carry)
+    repeat = roles.where(F.col("role") == "repeat").select(
+        "vin", "component_code", "bucket", F.col("claim_id").alias("repeat_claim_id"),
+        F.col("failure_date").alias("repeat_failure"))
     days = F.datediff("repeat_failure", "prior_repair")
     return (prior.join(repeat, ["vin", "component_code", "bucket"])
             .where((F.col("prior_claim_id") != F.col("repeat_claim_id"))
                    & (days >= 1) & (days <= within_days))
             .select("vin", "component_code", "prior_claim_id", "repeat_claim_id",
-                    days.cast("int").alias("days")))
+                    days.cast("int").alias("days"), *carry))
+
+
+def repeat_pairs(spans: DataFrame, within_days: int = REPEAT_WITHIN_DAYS) -> DataFrame:
+    """Pairs of repairs on one vehicle and component where the later failure follows the
+    earlier repair by 1 to ``within_days`` days.
+
+    A range join by time bucket: a pair is tested only inside one bucket of
+    ``within_days`` days, so a vehicle with many claims on one part is never
+    expanded to all its pairs, only to claims less than two buckets apart.
+    """
+    return _pairs_of(_repair_roles(spans, within_days), within_days)
 
 
 def repeat_repairs(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_DAYS,
@@ -175,20 +196,22 @@ def dealer_repeat_rate(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_
     """Per dealer: repairs, repairs followed by a repeat repair within ``within_days``
     days, and their share.
 
-    A repair is counted as repeated once, however many repeats follow it. The
-    repeated repairs are matched back to their repair by key (a shuffle join
-    on vehicle, component and claim), then each dealer's counts are summed
-    with map-side partial aggregation, so a dealer with a large share of all
-    repairs is combined in every task before the shuffle.
+    A repair is counted as repeated once, however many repeats follow it.
+    Repairs are counted from their "repeat" role rows (one per repair) and
+    repeated repairs from the distinct priors of the pairs. Counts per
+    dealer combine map-side, so a dealer with a large share of all repairs
+    is pre-aggregated in every task before the shuffle.
     """
-    spans = repair_spans(claim_lines, claim_types, with_dealer=True)
-    repeated = (repeat_pairs(spans, within_days)
-                .select("vin", "component_code", F.col("prior_claim_id").alias("claim_id"))
-                .distinct().withColumn("_repeated", F.lit(1)))
-    return (spans.join(repeated, ["vin", "component_code", "claim_id"], "left")
-            .groupBy("dealer_code")
-            .agg(F.count(F.lit(1)).alias("repairs"),
-                 F.count("_repeated").alias("repeated"))
+    roles = _repair_roles(repair_spans(claim_lines, claim_types, with_dealer=True),
+                          within_days, ["dealer_code"])
+    repairs = (roles.where(F.col("role") == "repeat").groupBy("dealer_code")
+               .agg(F.count(F.lit(1)).alias("repairs")))
+    repeated = (_pairs_of(roles, within_days, ["dealer_code"])
+                .select("dealer_code", "vin", "component_code", "prior_claim_id").distinct()
+                .groupBy("dealer_code").agg(F.count(F.lit(1)).alias("repeated")))
+    return (repairs.join(repeated, "dealer_code", "left")
+            .select("dealer_code", "repairs",
+                    F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"))
             .withColumn("repeat_rate", F.col("repeated") / F.col("repairs")))
 
 
