@@ -52,12 +52,17 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return args
 
 
-def session() -> SparkSession:
-    """The submitting session, with the job defaults for settings it leaves unset."""
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = \
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def session(streaming: bool = False) -> SparkSession:
+    """The submitting session as configured. A stream job whose session still uses Spark's
+    in-memory state store gets the RocksDB store, since its state grows with the lines."""
     spark = SparkSession.builder.appName("claimscope").getOrCreate()
-    for key, value in DEFAULT_CONF.items():
-        if spark.conf.get(key, None) is None and spark.conf.isModifiable(key):
-            spark.conf.set(key, value)
+    if streaming and spark.conf.get(STATE_STORE_KEY) == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, DEFAULT_CONF[STATE_STORE_KEY])
     return spark
 
 
@@ -88,7 +93,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    run(session(), args)
+    run(session(streaming=args.job in STREAM_JOBS), args)
     return 0
 
 
