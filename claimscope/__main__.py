@@ -1,8 +1,11 @@
 """Run a warranty job from the command line.
 
     python -m claimscope chassis_dashboard --tables /data/warranty --out /reports/chassis
-    spark-submit --py-files claimscope.zip -m claimscope rate_plan_accuracy \\
-        --tables /data/warranty --out /reports/rates --cutoff 2021-03-31 --plan RP-2021-115
+    python -m claimscope rate_plan_accuracy --tables /data/warranty --out /reports/rates \\
+        --cutoff 2021-03-31 --plan RP-2021-115
+
+On a cluster, ship the package with ``spark-submit --py-files`` and submit a
+driver script that calls :func:`main` with the same arguments.
 
 Batch jobs read the tables under ``--tables`` and write under ``--out``.
 ``claims_ingest`` and ``monthly_cost`` are streaming jobs over a landing
