@@ -60,9 +60,10 @@ def clean_claim_lines(claim_lines: DataFrame) -> DataFrame:
                    F.col("cost").isNotNull() & F.col("in_service_date").isNotNull())
 
 
-def write_load(tagged: DataFrame, path: str) -> str:
-    """Write a tagged load as Parquet, one folder per load status."""
-    tagged.write.mode("overwrite").partitionBy(STATUS_COL).parquet(path)
+def write_load(tagged: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a tagged load as Parquet, one folder per load status (an existing ``path`` is
+    refused unless ``mode`` says otherwise)."""
+    tagged.write.mode(mode).partitionBy(STATUS_COL).parquet(path)
     return path
 
 

@@ -4,6 +4,10 @@ Extracts are headed CSV files, one folder per extract (optionally one
 sub-folder per portfolio). Every task writes its own part file, so nothing
 passes through one task or the driver. Writers return the path so a caller
 can read the extract back with the same schema.
+
+Writers refuse a path that already exists (Spark's ``errorifexists``) unless
+the caller asks for another save mode: an extract never silently replaces a
+folder it did not create.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 
 def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  mode: str = "overwrite") -> str:
+                  mode: str = "errorifexists") -> str:
     """Write ``df`` as a headed CSV extract (one folder per ``partition_by`` value)."""
     writer = df.write.mode(mode).option("header", True)
     if partition_by:
@@ -31,7 +35,7 @@ def read_extract(spark, path: str, schema) -> DataFrame:
 
 
 def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int,
-                      run_date, mode: str = "overwrite") -> str:
+                      run_date, mode: str = "errorifexists") -> str:
     """Write rows as ``n_parts`` ordered, date-stamped parts.
 
     Rows are range-partitioned on ``order_by`` into ``n_parts`` contiguous
