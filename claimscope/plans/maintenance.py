@@ -48,7 +48,9 @@ def maintenance_costs(claims: DataFrame, vehicles: DataFrame,
     vehicle rows yields several rows; a service priced twice for a variant
     yields two rows; a null variant matches a null price variant.
     """
-    veh = (vehicles.distinct()
+    # Hash-partitioning on vin serves both the distinct (identical rows share a
+    # vin) and the join on vin, so the vehicles are shuffled once, not twice.
+    veh = (vehicles.repartition("vin").distinct()
            .withColumnRenamed("in_service_date", "vehicle_in_service_date")
            .drop("customer", "build_date"))
     enriched = with_item_model(claims.join(veh, "vin", "left"))
