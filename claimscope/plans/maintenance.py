@@ -92,7 +92,7 @@ def service_item_models(claim_lines: DataFrame, vehicles: DataFrame) -> DataFram
     """Pricing variant per distinct (service, VIN) of maintenance lines with a vehicle row."""
     pairs = (claim_lines.where(F.col("claim_type") == "MAINTENANCE_CONTRACT")
              .select("component_code", "vin").distinct())
-    return (with_item_model(pairs.join(vehicles.distinct(), "vin", "inner"))
+    return (with_item_model(pairs.join(vehicles.repartition("vin").distinct(), "vin", "inner"))
             .select("component_code", "vin", "item_model"))
 
 
