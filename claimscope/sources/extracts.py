@@ -117,6 +117,9 @@ def engine_coverages(contracts: DataFrame, min_in_service="2014-01-01") -> DataF
     """Distinct registered engine coverages in service from ``min_in_service``.
 
     The population of the rate-accuracy job; dates are kept as stored.
+    Rows are hash-partitioned by VIN before the distinct: every later step of
+    the job (maturity, forecast and actual-cost joins) is keyed by VIN and
+    reuses that partitioning instead of shuffling the coverages again.
     """
     cond = _all(F.col("product_type") == "ENGINE",
                 F.col("status") == REGISTERED,
@@ -124,7 +127,7 @@ def engine_coverages(contracts: DataFrame, min_in_service="2014-01-01") -> DataF
     return (contracts.where(cond)
             .withColumn("torque_class", rules.torque_class(F.col("torque")))
             .withColumn("vocation_category", rules.vocation_category(F.col("vocation")))
-            .select(*ENGINE_COVERAGE_COLUMNS).distinct())
+            .select(*ENGINE_COVERAGE_COLUMNS).repartition("vin").distinct())
 
 
 # ------------------------------------------------------------------- claims
