@@ -31,6 +31,11 @@ def _all(*conds: Column) -> Column:
 
 
 # ---------------------------------------------------------------- contracts
+#
+# Contract extracts are hash-partitioned by VIN before their distinct: the
+# distinct (identical rows share a VIN) and the later per-unit and per-VIN
+# aggregates (active units, units per customer) all reuse that partitioning,
+# so the contracts are shuffled once per report.
 
 @dataclass(frozen=True)
 class ChassisContractRules:
@@ -73,7 +78,7 @@ def chassis_contracts(contracts: DataFrame, start, end,
         F.col("begin_date") <= F.lit(end),
     )
     return contracts.where(cond) \
-        .select(*CHASSIS_CONTRACT_COLUMNS).distinct()
+        .select(*CHASSIS_CONTRACT_COLUMNS).repartition("vin").distinct()
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,7 @@ def engine_contracts(contracts: DataFrame,
         ~F.col("coverage_option").isin(list(rules_.excluded_options)),
     )
     return contracts.where(cond) \
-        .select(*ENGINE_CONTRACT_COLUMNS).distinct()
+        .select(*ENGINE_CONTRACT_COLUMNS).repartition("vin").distinct()
 
 
 ENGINE_COVERAGE_COLUMNS = ("vin", "engine_model", "emission_group", "in_service_date", "months",
