@@ -1,10 +1,8 @@
-"""Rate-accuracy reports against their reference SQL, plus hand-computed cases."""
+"""Rate-accuracy reports against their reference SQL, on the regular and the odd tables."""
 
-import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimscope.plans import rates as r
 from claimscope.plans import rates_sql as q
