@@ -110,7 +110,8 @@ def torque_class(torque: Column) -> Column:
 
 def manually_planned(planning_group: Column) -> Column:
     """0 for extended-warranty groups (name contains ``EW``), else 1."""
-    return F.when(F.coalesce(planning_group.contains("EW"), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
+    extended = F.coalesce(planning_group.contains("EW"), F.lit(False))
+    return F.when(extended, F.lit(0)).otherwise(F.lit(1))
 
 
 def reference_term(months: Column) -> Column:
@@ -189,9 +190,11 @@ def service_item_model(service: Column, engine: Column, transmission: Column,
               .when(_contains_any(t, ["ALLISON 4500"]), F.lit("ALLISON 4000 FULL"))
               .otherwise(F.lit("Wrong Allison Model")))
         .when(service == ALLISON_FILTER_SERVICE,
-              F.when(_contains_any(t, ["ALLISON 2500", "ALLISON 2100"]), F.lit("ALLISON 2000 FILTER"))
+              F.when(_contains_any(t, ["ALLISON 2500", "ALLISON 2100"]),
+                     F.lit("ALLISON 2000 FILTER"))
               .otherwise(F.lit("ALLISON 1000 FILTER")))
-        .when(F.coalesce((service == ALLISON_3000_FILTER_SERVICE) & (t == "ALLISON 3000"), F.lit(False)),
+        .when(F.coalesce((service == ALLISON_3000_FILTER_SERVICE) & (t == "ALLISON 3000"),
+                         F.lit(False)),
               F.lit("ALLISON 3000 FILTER"))
         .when(F.coalesce(t == "ALLISON 4500", F.lit(False)), F.lit("ALLISON 4000 FILTER"))
         .otherwise(F.lit("ALL"))

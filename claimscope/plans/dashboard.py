@@ -270,7 +270,8 @@ def _tag(df: DataFrame, portfolios: Sequence[Portfolio], attr: str) -> DataFrame
     """Explode each row into one row per portfolio whose predicate it meets."""
     names = [F.when(F.expr(getattr(p, attr)) if getattr(p, attr) else F.lit(True),
                     F.lit(p.name)) for p in portfolios]
-    return (df.withColumn("portfolio", F.explode(F.filter(F.array(*names), lambda x: x.isNotNull()))))
+    matched = F.filter(F.array(*names), lambda x: x.isNotNull())
+    return df.withColumn("portfolio", F.explode(matched))
 
 
 def portfolio_slices(contracts: DataFrame, claims: DataFrame,

@@ -317,7 +317,8 @@ def sold_term_scaling(time_factors: DataFrame, mileage_factors: DataFrame,
                        F.col("mileage_factor").alias("sold_mileage_factor"))
     out = (keyed.join(t, [*_FACTOR_KEY, "months"], "left")
            .join(m, [*_FACTOR_KEY, "reference_months", "miles"], "left"))
-    sold_s = F.col("sold_strategic_cost") * F.col("sold_month_factor") * F.col("sold_mileage_factor")
+    sold_s = (F.col("sold_strategic_cost") * F.col("sold_month_factor")
+              * F.col("sold_mileage_factor"))
     sold_r = F.col("sold_real_cost") * F.col("sold_month_factor") * F.col("sold_mileage_factor")
     return out.select(
         *_FACTOR_KEY, "months", "miles", "reference_months",
@@ -498,7 +499,8 @@ def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFr
     """
     engines = planned_engines.select("plan_id", "engine_model").distinct()
     rated = (rates.select("plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
-                          "component_code", "months", "miles", F.coalesce("strategic_rate", F.lit(0.0)).alias("strategic_rate"),
+                          "component_code", "months", "miles",
+                          F.coalesce("strategic_rate", F.lit(0.0)).alias("strategic_rate"),
                           F.coalesce("real_rate", F.lit(0.0)).alias("real_rate")))
     joined = (grid.join(engines, "engine_model")
               .join(rated, ["plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
