@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import cache
-from itertools import islice
 from unicodedata import normalize
 
 import numpy as np
@@ -26,7 +26,7 @@ from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Strings whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_STRINGS = 500_000
+REMEMBERED_STRINGS = 250_000
 SPACES = regex.compile(r"\s+")
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 NO_RANK = np.iinfo(np.int64).max
@@ -64,6 +64,14 @@ class Vocabulary:
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.known: dict[str, bytes] = {}
 
+    def ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that starts at each place; none at the end of a word."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        known = (self.pair_keys[found] == keys) & (owner[at] == owner[after]) & (at < after)
+        return np.where(known, self.pair_ranks[found], NO_RANK)
+
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each word (not empty) as little-endian 32-bit integers."""
         if not words:
@@ -74,12 +82,9 @@ class Vocabulary:
         symbols = self.inner[raw]
         symbols[ends - 1] = self.last[raw[ends - 1]]
         owner = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        ranks = self.ranks(symbols, owner, np.arange(len(symbols)))
         done_owner, done_symbols = [], []
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-            known = (self.pair_keys[at] == keys) & (owner[:-1] == owner[1:])
-            ranks = np.append(np.where(known, self.pair_ranks[at], NO_RANK), NO_RANK)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             sizes = np.diff(starts, append=len(owner))
             least = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
@@ -94,7 +99,10 @@ class Vocabulary:
             symbols[chosen] = self.merged[ranks[chosen]]
             left = ~over
             left[chosen + 1] = False
-            symbols, owner = symbols[left], owner[left]
+            place = np.cumsum(left)[chosen] - 1
+            symbols, owner, ranks = symbols[left], owner[left], ranks[left]
+            changed = np.concatenate([place, place[place > 0] - 1])
+            ranks[changed] = self.ranks(symbols, owner, changed)
         owner, symbols = np.concatenate(done_owner), np.concatenate(done_symbols)
         order = np.argsort(owner, kind="stable")
         packed = symbols[order].astype("<u4").tobytes()
@@ -103,9 +111,10 @@ class Vocabulary:
 
     def learn(self, strings: list[str]) -> None:
         """Remembers the ids of strings without white space, which may hold several words."""
-        words = [self.word.findall(s) for s in strings]
-        merged = iter(self.merge([w for several in words for w in several]))
-        self.known.update((s, b"".join(islice(merged, len(several))))
+        words = [[s] if s.isalpha() else self.word.findall(s) for s in strings]
+        different = list({w for several in words for w in several})
+        merged = dict(zip(different, self.merge(different)))
+        self.known.update((s, b"".join([merged[w] for w in several]))
                           for s, several in zip(strings, words))
 
     def strings(self, text: str) -> list[str]:
@@ -138,9 +147,10 @@ def vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
-def _in_parts(values: pa.Array, size: int):
-    for at in range(0, len(values), size):
-        yield values.slice(at, size).to_pylist()
+def _joined(column: pa.Array, convert: Callable[[list], pa.Array]) -> pa.Array:
+    """``convert`` applied to a few values at a time, so that few Python objects exist at once."""
+    parts = [convert(column.slice(at, 256).to_pylist()) for at in range(0, len(column), 256)]
+    return pa.concat_arrays(parts or [convert([])])
 
 
 class Tokenizer:
@@ -156,8 +166,7 @@ class Tokenizer:
 
         def encode(column: pa.Array) -> pa.Array:
             known = vocabulary(content.value)
-            return pa.array([ids for part in _in_parts(column, 256) for ids in known.encode(part)],
-                            pa.binary())
+            return _joined(column, lambda part: pa.array(known.encode(part), pa.binary()))
 
         return texts.withColumn(ids_column, F.arrow_udf(encode, "binary")(text_column))
 
@@ -167,8 +176,7 @@ class Tokenizer:
 
         def decode(column: pa.Array) -> pa.Array:
             known = vocabulary(content.value)
-            return pa.array([known.decode(ids) for part in _in_parts(column, 256) for ids in part],
-                            pa.string())
+            return _joined(column, lambda part: pa.array(map(known.decode, part), pa.string()))
 
         return texts.withColumn(text_column, F.arrow_udf(decode, "string")(ids_column))
 
