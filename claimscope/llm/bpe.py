@@ -1,11 +1,13 @@
 """Byte-pair encoding of whole texts with a published vocabulary, and decoding.
 
 The vocabulary file is one of the ``tokenizers`` library's JSON files with a BPE model
-whose words end in a suffix (``</w>``): text is put into Unicode form NFC and lower
-case, cut into words by the file's split pattern, and every word's UTF-8 bytes are
-merged pair by pair. All new words of a batch are merged together: their symbols lie in
-one flat numpy array, and each round looks all neighbouring pairs up by binary search in
-the sorted pair keys and merges every word's pair of lowest rank.
+whose words end in a suffix (``</w>``): text is put into Unicode form NFC and lower case
+and cut into words, and every word's UTF-8 bytes are merged pair by pair.
+
+Many texts are handled at once in flat numpy arrays. Character classes give the words,
+hashes their distinct ones, and all of these are merged together: each round looks
+neighbouring pairs up by binary search in the sorted pair keys and merges every word's
+pair of lowest rank.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.llm.words import value_hashes
 from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Strings whose ids a Python worker remembers; it starts anew beyond that.
-REMEMBERED_STRINGS = 250_000
-SPACES = regex.compile(r"\s+")
-SEPARATORS = regex.compile(r"[\x1C-\x1F]")
+#: Texts that are encoded together.
+BATCH = 256
+#: The only way of cutting words that is built in, as the file states it.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
+FIRST_SPECIAL = 0x110000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -40,6 +45,52 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+@cache
+def character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Class and random 64-bit value of every code point and of 16 special tokens after them."""
+    characters = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "!" for c in range(FIRST_SPECIAL))
+    classes = np.full(FIRST_SPECIAL + 16, OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, characters):
+            classes[run.start():run.end()] = kind
+    classes[FIRST_SPECIAL:] = SPECIAL
+    return classes, np.random.default_rng(5).integers(1, 2**63, len(classes), dtype=np.uint64)
+
+
+def word_starts(text: np.ndarray, classes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in the code points ``text``; none reaches over ``cuts``."""
+    start = np.ones(len(text), bool)
+    start[1:] = (classes[1:] != classes[:-1]) | (classes[1:] == NUMBER) | (classes[1:] == SPECIAL)
+    start[cuts[cuts < len(text)]] = True
+    # 's, 't, 'm, 'd, 're, 've and 'll are words, whatever letters follow
+    padded, fresh = np.append(text, [0, 0, 0]), np.append(start, [True] * 3)
+    quote = np.flatnonzero((text == ord("'")) & start)
+    quote = quote[np.append(classes, [SPACE] * 3)[quote + 1] == LETTER]
+    follows = ~np.isin(quote + 1, cuts)
+    one, two = padded[quote + 1], padded[quote + 2]
+    short = follows & np.isin(one, [ord(c) for c in "stmd"])
+    long = follows & ~fresh[quote + 2] & np.logical_or.reduce(
+        [(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")])
+    start[quote[short | long] + 1] = False
+    after = np.concatenate([quote[short] + 2, quote[long] + 3])
+    start[after[after < len(text)]] = True
+
+    bounds = np.flatnonzero(start | (classes == SPACE))
+    ends = np.append(bounds[1:], len(text))
+    words = classes[bounds] != SPACE
+    return bounds[words], ends[words]
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` one after another."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.arange(sizes.sum()) + np.repeat(starts - before, sizes)]
+
+
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
 class Vocabulary:
     """The tables of one vocabulary file, given its content."""
 
@@ -48,11 +99,16 @@ class Vocabulary:
         model = spec["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = {token: np.uint32(i).tobytes() for token, i in special.items()}
+        self.special = {token: FIRST_SPECIAL + n for n, token in enumerate(special)}
+        self.special_ids = np.array([*special.values()], np.int64)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-        splits = spec["pre_tokenizer"]["pretokenizers"]
-        self.word = regex.compile(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split"))
-        self.tokens = {i: token for token, i in [*ids.items(), *special.items()]}
+        splits = [s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"]
+        if splits != [WORDS]:
+            raise ValueError(f"this vocabulary cuts words in another way: {splits}")
+        tokens = {i: (token + " ").encode() for token, i in [*ids.items(), *special.items()]}
+        tokens = [tokens.get(i, b" ") for i in range(max(tokens) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_offsets = offsets(np.array([*map(len, tokens)]))
 
         symbols = byte_symbols()
         self.inner = np.array([ids[s] for s in symbols], np.int64)
@@ -62,7 +118,6 @@ class Vocabulary:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
-        self.known: dict[str, bytes] = {}
 
     def ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each place; none at the end of a word."""
@@ -72,16 +127,12 @@ class Vocabulary:
         known = (self.pair_keys[found] == keys) & (owner[at] == owner[after]) & (at < after)
         return np.where(known, self.pair_ranks[found], NO_RANK)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """Ids of each word (not empty) as little-endian 32-bit integers."""
-        if not words:
-            return []
-        coded = [w.encode() for w in words]
-        ends = np.cumsum([len(w) for w in coded])
-        raw = np.frombuffer(b"".join(coded), np.uint8)
+    def merge(self, raw: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has; ``raw`` holds their bytes, ``sizes`` of each."""
+        ends = np.cumsum(sizes)
         symbols = self.inner[raw]
         symbols[ends - 1] = self.last[raw[ends - 1]]
-        owner = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
         ranks = self.ranks(symbols, owner, np.arange(len(symbols)))
         done_owner, done_symbols = [], []
         while len(symbols):
@@ -105,40 +156,54 @@ class Vocabulary:
             ranks[changed] = self.ranks(symbols, owner, changed)
         owner, symbols = np.concatenate(done_owner), np.concatenate(done_symbols)
         order = np.argsort(owner, kind="stable")
-        packed = symbols[order].astype("<u4").tobytes()
-        cuts = 4 * np.searchsorted(owner[order], np.arange(len(words) + 1))
-        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-
-    def learn(self, strings: list[str]) -> None:
-        """Remembers the ids of strings without white space, which may hold several words."""
-        words = [[s] if s.isalpha() else self.word.findall(s) for s in strings]
-        different = list({w for several in words for w in several})
-        merged = dict(zip(different, self.merge(different)))
-        self.known.update((s, b"".join([merged[w] for w in several]))
-                          for s, several in zip(strings, words))
-
-    def strings(self, text: str) -> list[str]:
-        """What white space separates, each letter lower-cased by itself."""
-        text = normalize("NFC", text).replace("Σ", "σ").lower()
-        # str.split also cuts at four control characters that aren't white space in Unicode
-        return SPACES.split(text) if SEPARATORS.search(text) else text.split()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; none for null."""
-        pieces = [[(part in self.special, part if part in self.special else self.strings(part))
-                   for part in self.special_split.split(text or "")] for text in texts]
-        new = {s for parts in pieces for special, strings in parts if not special for s in strings}
-        if len(self.known) + len(new) > REMEMBERED_STRINGS:
-            self.known.clear()
-        self.learn(sorted(new - self.known.keys()))
-        find = self.known.__getitem__
-        return [b"".join(self.special[strings] if special else b"".join(map(find, strings))
-                         for special, strings in parts) for parts in pieces]
-
-    def decode(self, ids: bytes | None) -> str:
-        """Tokens joined by spaces, word ends and special tokens included, as the
-        vocabulary names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+        return symbols[order], np.bincount(owner, minlength=len(sizes))
+
+    def code_points(self, text: str | None) -> np.ndarray:
+        """Code points of a text in NFC, each letter lower-cased by itself; special tokens are one."""
+        parts = []
+        for part in self.special_split.split(text or ""):
+            if part in self.special:
+                parts.append(np.array([self.special[part]], "<u4"))
+            else:
+                part = normalize("NFC", part).replace("Σ", "σ").lower()
+                parts.append(np.frombuffer(part.encode("utf-32-le"), "<u4"))
+        return np.concatenate(parts)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each text has."""
+        known_classes, values = character_tables()
+        texts = [self.code_points(text) for text in texts]
+        cuts = offsets(np.array([*map(len, texts)], np.int64))
+        text = np.concatenate([*texts, np.empty(0, "<u4")])
+        starts, ends = word_starts(text, known_classes[text], cuts)
+        if not len(starts):
+            return np.empty(0, "<u4"), np.zeros(len(texts), np.int64)
+        _, first, same = np.unique(value_hashes(values[text], starts, ends), return_index=True, return_inverse=True)
+
+        sizes = ends[first] - starts[first]
+        letters = gathered(text, starts[first], sizes)
+        special = text[starts[first]] >= FIRST_SPECIAL
+        letters[letters >= FIRST_SPECIAL] = ord("!")  # one symbol, replaced below
+        widths = 1 + (letters >= 0x80).astype(np.int64) + (letters >= 0x800) + (letters >= 0x10000)
+        raw = np.frombuffer(letters.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids, counts = self.merge(raw, np.add.reduceat(widths, np.cumsum(sizes) - sizes))
+        at = np.cumsum(counts) - counts
+        ids[at[special]] = self.special_ids[text[starts[first][special]] - FIRST_SPECIAL]
+
+        tokens = offsets(counts[same])
+        return gathered(ids.astype("<u4"), at[same], counts[same]), np.diff(tokens[np.searchsorted(starts, cuts)])
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """UTF-8 bytes of all texts, and how many each has, from what ``encode`` returns.
+
+        Tokens are joined by spaces, word ends and special tokens included, as the
+        vocabulary names no decoder.
+        """
+        sizes = self.token_offsets[ids + 1] - self.token_offsets[ids]
+        ends = np.cumsum(counts)[counts > 0]
+        sizes[ends - 1] -= 1
+        total = offsets(sizes)[offsets(counts)]
+        return gathered(self.token_bytes, self.token_offsets[ids], sizes), np.diff(total)
 
 
 @cache
@@ -147,10 +212,29 @@ def vocabulary(content: str) -> Vocabulary:
     return Vocabulary(content)
 
 
-def _joined(column: pa.Array, convert: Callable[[list], pa.Array]) -> pa.Array:
-    """``convert`` applied to a few values at a time, so that few Python objects exist at once."""
-    parts = [convert(column.slice(at, 256).to_pylist()) for at in range(0, len(column), 256)]
-    return pa.concat_arrays(parts or [convert([])])
+def _column(kind: pa.DataType, data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """An Arrow column of the bytes of ``data``, ``sizes`` of them in each row."""
+    buffers = [None, pa.py_buffer(offsets(sizes).astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(kind, len(sizes), buffers)
+
+
+def _joined(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` applied to some rows at a time, which bounds the memory."""
+    parts = [convert(column.slice(at, BATCH)) for at in range(0, len(column), BATCH)]
+    return pa.concat_arrays(parts or [convert(column)])
+
+
+def encoded(known: Vocabulary, texts: pa.Array) -> pa.Array:
+    """Ids of each text, packed as little-endian 32-bit integers."""
+    ids, counts = known.encode(texts.to_pylist())
+    return _column(pa.binary(), ids, 4 * counts)
+
+
+def decoded(known: Vocabulary, packed: pa.Array) -> pa.Array:
+    """The text of each row of packed ids; empty for null."""
+    rows = [row or b"" for row in packed.to_pylist()]
+    ids = np.frombuffer(b"".join(rows), "<u4").astype(np.int64)
+    return _column(pa.string(), *known.decode(ids, np.array([*map(len, rows)], np.int64) // 4))
 
 
 class Tokenizer:
@@ -166,7 +250,7 @@ class Tokenizer:
 
         def encode(column: pa.Array) -> pa.Array:
             known = vocabulary(content.value)
-            return _joined(column, lambda part: pa.array(known.encode(part), pa.binary()))
+            return _joined(column, lambda part: encoded(known, part))
 
         return texts.withColumn(ids_column, F.arrow_udf(encode, "binary")(text_column))
 
@@ -176,7 +260,7 @@ class Tokenizer:
 
         def decode(column: pa.Array) -> pa.Array:
             known = vocabulary(content.value)
-            return _joined(column, lambda part: pa.array(map(known.decode, part), pa.string()))
+            return _joined(column, lambda part: decoded(known, part))
 
         return texts.withColumn(text_column, F.arrow_udf(decode, "string")(ids_column))
 

@@ -58,12 +58,13 @@ def positions(keys: np.ndarray) -> list[np.ndarray]:
 
 def document_grams(texts: pa.Array) -> pa.Array:
     """Each text's distinct n-grams."""
-    out = []
+    parts = []
     for data, offsets in text_chunks(texts):
         keys, at = grams(data, offsets)
         cuts = np.searchsorted(at, offsets)
-        out += [np.unique(keys[a:b]).astype(np.int64) for a, b in zip(cuts[:-1], cuts[1:])]
-    return pa.array(out, pa.list_(pa.int64()))
+        found = [np.unique(keys[a:b]).view(np.int32) for a, b in zip(cuts[:-1], cuts[1:])]
+        parts.append(pa.array(found, pa.list_(pa.int32())))
+    return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
 
 @dataclass
@@ -114,10 +115,9 @@ def learn(labelled: DataFrame) -> LanguageFilters:
     share = F.least(F.lit(1.0), TRAINING_DOCUMENTS / F.col("n"))
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
     sample = labelled.join(counts, "lang").where(picked).select("lang", "text")
-    found = sample.select("lang", F.explode(F.array_append(
-        F.arrow_udf(document_grams, "array<long>")("text"), F.lit(-1))).alias("gram"))
-    found = found.groupBy("lang", "gram").agg(F.count("*").alias("n"))
-    sizes = found.where("gram = -1").select("lang", F.col("n").alias("documents"))
+    found = (sample.select("lang", F.explode(F.arrow_udf(document_grams, "array<int>")("text")).alias("gram"))
+             .groupBy("lang", "gram").agg(F.count("*").alias("n")))
+    sizes = sample.groupBy("lang").agg(F.count("*").alias("documents"))
     common = (found.join(sizes, "lang").where(F.col("n") >= LEAST_SHARE * F.col("documents"))
               .join(counts.select("lang", F.col("n").alias("all_documents")), "lang")
               .select("lang", "gram", "all_documents").toPandas())
@@ -125,7 +125,7 @@ def learn(labelled: DataFrame) -> LanguageFilters:
     order = common.groupby("lang")["all_documents"].first().reset_index()
     for lang in order.sort_values(["all_documents", "lang"], ascending=[False, True])["lang"]:
         keys = common.loc[common["lang"] == lang, "gram"].to_numpy()
-        members[lang] = np.sort(keys[keys >= 0]).astype(np.uint32)
+        members[lang] = np.sort(keys.astype(np.int32)).view(np.uint32)
     return LanguageFilters.build(members)
 
 
