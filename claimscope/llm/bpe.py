@@ -29,7 +29,7 @@ from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Texts that are encoded together.
-BATCH = 256
+BATCH = 128
 #: The only way of cutting words that is built in, as the file states it.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)

@@ -109,23 +109,21 @@ class LanguageFilters:
 def learn(labelled: DataFrame) -> LanguageFilters:
     """Filters from ``labelled`` (text, lang), without nulls.
 
-    What comes to the driver is bounded: a few thousand n-grams for each language.
+    What comes to the driver is a count and a few thousand n-grams for each language.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.least(F.lit(1.0), TRAINING_DOCUMENTS / F.col("n"))
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    sample = labelled.join(counts, "lang").where(picked).select("lang", "text")
+    totals = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    picked = F.lit(False)
+    for lang, n in totals.items():
+        picked |= (F.col("lang") == lang) & (place < min(1.0, TRAINING_DOCUMENTS / n) * (1 << 20))
+    sample = labelled.where(picked)
     found = (sample.select("lang", F.explode(F.arrow_udf(document_grams, "array<int>")("text")).alias("gram"))
              .groupBy("lang", "gram").agg(F.count("*").alias("n")))
     sizes = sample.groupBy("lang").agg(F.count("*").alias("documents"))
     common = (found.join(sizes, "lang").where(F.col("n") >= LEAST_SHARE * F.col("documents"))
-              .join(counts.select("lang", F.col("n").alias("all_documents")), "lang")
-              .select("lang", "gram", "all_documents").toPandas())
-    members = {}
-    order = common.groupby("lang")["all_documents"].first().reset_index()
-    for lang in order.sort_values(["all_documents", "lang"], ascending=[False, True])["lang"]:
-        keys = common.loc[common["lang"] == lang, "gram"].to_numpy()
-        members[lang] = np.sort(keys.astype(np.int32)).view(np.uint32)
+              .select("lang", "gram").toPandas())
+    members = {lang: np.sort(common.loc[common["lang"] == lang, "gram"].to_numpy(np.int32)).view(np.uint32)
+               for lang in sorted(totals, key=lambda lang: (-totals[lang], lang))}
     return LanguageFilters.build(members)
 
 

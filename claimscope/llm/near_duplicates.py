@@ -20,6 +20,7 @@ documents that links connect form one group.
 from __future__ import annotations
 
 import math
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -123,11 +124,12 @@ def signature(text: Column, percent: int) -> Column:
 
 def full_sets(texts: pa.Array) -> pa.Array:
     """Each text's set id with the whole set."""
-    sets = list(shingle_sets(texts))
-    return pa.StructArray.from_arrays(
-        [pa.array([set_id(s) for s in sets], pa.binary()),
-         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-        names=["set_id", "shingles"])
+    ids, parts = [], [pa.array([], pa.list_(pa.int64()))]
+    for several in batched(shingle_sets(texts), 100):
+        ids += [set_id(s) for s in several]
+        parts.append(pa.array([s.view(np.int64) for s in several], pa.list_(pa.int64())))
+    return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.concat_arrays(parts)],
+                                      names=["set_id", "shingles"])
 
 
 def sketch_similarity(a: Column, b: Column, samples: int) -> Column:

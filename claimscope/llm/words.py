@@ -18,7 +18,7 @@ import pyarrow as pa
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLANK_PATTERN = r"[\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -85,7 +85,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the 64-bit values of each span; equal spans have equal hashes."""
-    powers, inverses = _powers(1 << max(21, (len(values) + 1).bit_length()))
+    powers, inverses = _powers(1 << max(19, (len(values) + 1).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
