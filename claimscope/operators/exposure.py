@@ -19,6 +19,7 @@ customer is spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,25 @@ def month_ends_array(period: ReportingPeriod) -> Column:
     return F.array(*[F.lit(d) for d in period.month_ends()])
 
 
-def active_month_mask(period: ReportingPeriod, begin: str = "begin_date",
-                      end: str = "end_date") -> Column:
-    """Bit k (k = 0 for the oldest month end) set when ``begin < month_end < end``.
+# Months that one 64-bit mask holds (its sign bit stays clear).
+MASK_MONTHS = 60
+
+
+def active_month_masks(period: ReportingPeriod, begin: str = "begin_date",
+                       end: str = "end_date") -> list[Column]:
+    """Masks of ``MASK_MONTHS`` months each, oldest first: a month's bit is set when
+    ``begin < month_end < end``.
 
     A null bound is never active, so its bits stay clear.
     """
     b, e = F.col(begin), F.col(end)
-    bits = [F.when((F.lit(me) > b) & (F.lit(me) < e), F.lit(1 << k).cast("bigint"))
-            .otherwise(F.lit(0).cast("bigint")) for k, me in enumerate(period.month_ends())]
-    mask = bits[0]
-    for bit in bits[1:]:
-        mask = mask + bit
-    return mask
+    masks, ends = [], period.month_ends()
+    for first in range(0, len(ends), MASK_MONTHS):
+        bits = [F.when((F.lit(me) > b) & (F.lit(me) < e), F.lit(1 << k).cast("bigint"))
+                .otherwise(F.lit(0).cast("bigint"))
+                for k, me in enumerate(ends[first:first + MASK_MONTHS])]
+        masks.append(reduce(Column.__add__, bits).alias(f"_mask{len(masks)}"))
+    return masks
 
 
 def active_units_by_month(contracts: DataFrame, period: ReportingPeriod,
@@ -62,15 +69,18 @@ def active_units_by_month(contracts: DataFrame, period: ReportingPeriod,
     to report (default: the keys present in ``contracts``).
 
     Contracts never active in the period are dropped before any shuffle;
-    the rest are reduced to one active-month mask per unit (OR of its
+    the rest are reduced to active-month masks per unit (OR of its
     contracts' masks), and the units active at each month end are counted
     as a sum over one bit of the masks.
     """
     keys = list(keys)
-    units = (contracts.select(*keys, *unit_key, active_month_mask(period).alias("_mask"))
-             .where(F.col("_mask") != 0)
-             .groupBy(*keys, *unit_key).agg(F.bit_or("_mask").alias("_mask")))
-    counts = [F.coalesce(F.sum(F.shiftright("_mask", k).bitwiseAND(F.lit(1))), F.lit(0))
+    masks = active_month_masks(period)
+    names = [f"_mask{i}" for i in range(len(masks))]
+    units = (contracts.select(*keys, *unit_key, *masks)
+             .where(" or ".join(f"{name} != 0" for name in names))
+             .groupBy(*keys, *unit_key).agg(*(F.bit_or(name).alias(name) for name in names)))
+    counts = [F.coalesce(F.sum(F.shiftright(names[k // MASK_MONTHS], k % MASK_MONTHS)
+                               .bitwiseAND(F.lit(1))), F.lit(0))
               for k in range(period.n_months)]
     grouped = units.groupBy(*keys) if keys else units.groupBy()
     zipped = F.arrays_zip(month_ends_array(period).alias("month_end"),

@@ -28,9 +28,11 @@ MONEY = "decimal(38,2)"
 
 
 def distinct_lines(claim_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per line_id with the given columns (repeated deliveries dropped)."""
-    cols = list(dict.fromkeys(["line_id", *columns]))
-    return claim_lines.select(*cols).dropDuplicates(["line_id"])
+    """One row per line_id with the given columns (repeated deliveries dropped).
+
+    Deliveries of one line are equal, so callers filter before this.
+    """
+    return claim_lines.select(*dict.fromkeys(["line_id", *columns])).distinct()
 
 
 def _money_sum(col: str) -> Column:
@@ -67,10 +69,10 @@ def approx_dealer_claims(claim_lines: DataFrame, rsd: float = 0.01) -> DataFrame
 def component_cost_quantiles(claim_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Line count and approximate median and 90th percentile of extended chassis
     line cost per component (rank error at most lines / ``accuracy``)."""
-    lines = (distinct_lines(claim_lines, ["claim_type", "product_type", "component_code",
-                                          "cost"])
-             .where((F.col("claim_type") == "EXTENDED") & (F.col("product_type") == "CHASSIS")
-                    & F.col("cost").isNotNull() & F.col("component_code").isNotNull()))
+    lines = distinct_lines(
+        claim_lines.where((F.col("claim_type") == "EXTENDED") & (F.col("product_type") == "CHASSIS")
+                          & F.col("cost").isNotNull() & F.col("component_code").isNotNull()),
+        ["component_code", "cost"])
     q = F.percentile_approx("cost", [0.5, 0.9], accuracy)
     return (lines.groupBy("component_code")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
@@ -219,9 +221,8 @@ def claims_outside_coverage(claim_lines: DataFrame, contracts: DataFrame,
                             sentinel: str = "1900-01-01") -> DataFrame:
     """Extended claims whose vehicle had no registered contract of the claim's product
     covering the failure date (a null failure date is never covered)."""
-    claims = (distinct_lines(claim_lines, ["claim_type", "claim_id", "vin", "product_type",
-                                           "failure_date", "cost"])
-              .where(F.col("claim_type") == "EXTENDED")
+    claims = (distinct_lines(claim_lines.where(F.col("claim_type") == "EXTENDED"),
+                             ["claim_id", "vin", "product_type", "failure_date", "cost"])
               .groupBy("claim_id", "vin", "product_type", "failure_date")
               .agg(F.sum("cost").cast(MONEY).alias("cost")))
     day = F.lit(dt.date.fromisoformat(sentinel))
@@ -265,12 +266,12 @@ def customer_name_variants(*tables: DataFrame) -> DataFrame:
 def dealer_component_cost(claim_lines: DataFrame, year: int = DEALER_COST_YEAR) -> DataFrame:
     """Extended chassis cost and lines per dealer and component in one paid year,
     with the dealer's share of the component's cost."""
-    lines = (distinct_lines(claim_lines, ["claim_type", "product_type", "paid_date",
-                                          "dealer_code", "component_code", "cost"])
-             .where((F.col("claim_type") == "EXTENDED") & (F.col("product_type") == "CHASSIS")
-                    & (F.col("paid_date") >= F.lit(dt.date(year, 1, 1)))
-                    & (F.col("paid_date") <= F.lit(dt.date(year, 12, 31)))
-                    & F.col("component_code").isNotNull()))
+    lines = distinct_lines(
+        claim_lines.where((F.col("claim_type") == "EXTENDED") & (F.col("product_type") == "CHASSIS")
+                          & (F.col("paid_date") >= F.lit(dt.date(year, 1, 1)))
+                          & (F.col("paid_date") <= F.lit(dt.date(year, 12, 31)))
+                          & F.col("component_code").isNotNull()),
+        ["dealer_code", "component_code", "cost"])
     per_dealer = (lines.groupBy("dealer_code", "component_code")
                   .agg(_money_sum("cost").alias("cost"), F.count(F.lit(1)).alias("lines")))
     totals = (per_dealer.groupBy("component_code")
@@ -283,8 +284,9 @@ def dealer_component_cost(claim_lines: DataFrame, year: int = DEALER_COST_YEAR)
 
 def customer_cost_trend(claim_lines: DataFrame) -> DataFrame:
     """Extended cost per customer and paid year, beside the previous calendar year's."""
-    lines = (distinct_lines(claim_lines, ["claim_type", "customer", "paid_date", "cost"])
-             .where((F.col("claim_type") == "EXTENDED") & F.col("customer").isNotNull()))
+    lines = distinct_lines(
+        claim_lines.where((F.col("claim_type") == "EXTENDED") & F.col("customer").isNotNull()),
+        ["customer", "paid_date", "cost"])
     yearly = (lines.groupBy("customer", F.year("paid_date").alias("paid_year"))
               .agg(_money_sum("cost").alias("cost")))
     prior = yearly.select("customer", (F.col("paid_year") + 1).alias("paid_year"),

@@ -174,6 +174,12 @@ def failure_profiles(claims: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                           value.cast("decimal(38,2)").alias("value"))
 
 
+def with_dealer_type(claims: DataFrame) -> DataFrame:
+    """Claims with the dealer's type in place of its code; rows then equal count once."""
+    typed = rules.dealer_type(F.col("dealer_type_code"))
+    return claims.withColumn("dealer_type_code", typed).distinct()
+
+
 def dealer_types(claims: DataFrame) -> DataFrame:
     """Distinct (dealer_name, dealer_type) with the type derived from the type code."""
     return (claims.select("dealer_name",
@@ -257,7 +263,7 @@ class DashboardPreset:
         if self.product == "CHASSIS":
             return with_vehicle_class(
                 extracts.chassis_claims(tables.claim_lines, period.start, period.end))
-        return extracts.engine_claims(tables.claim_lines, period.start, period.end)
+        return with_dealer_type(extracts.engine_claims(tables.claim_lines, period.start, period.end))
 
 
 CHASSIS = DashboardPreset("CHASSIS", CHASSIS_UNIT_KEY, "vehicle_class", "component_desc", "any",
@@ -274,25 +280,6 @@ def _tag(df: DataFrame, portfolios: Sequence[Portfolio], attr: str) -> DataFrame
     return df.withColumn("portfolio", F.explode(matched))
 
 
-def portfolio_slices(contracts: DataFrame, claims: DataFrame,
-                     portfolios: Sequence[Portfolio]) -> tuple[DataFrame, DataFrame]:
-    """Contracts and claims tagged with every portfolio they belong to (overlaps repeat rows).
-
-    Tagging is a per-row expression and an explode: no join, no shuffle.
-    Contracts are tagged once per distinct contract predicate, so component
-    portfolios that share their parent's contracts reuse its exposure.
-    """
-    return _tag(contracts, portfolios, "contracts"), _tag(claims, portfolios, "claims")
-
-
-def contract_groups(portfolios: Sequence[Portfolio]) -> dict[str | None, list[str]]:
-    """Portfolio names grouped by their contract predicate."""
-    groups: dict[str | None, list[str]] = {}
-    for p in portfolios:
-        groups.setdefault(p.contracts, []).append(p.name)
-    return groups
-
-
 # ---------------------------------------------------- reports over tables
 #
 # Each report reads the warehouse tables under ``base_dir`` and returns the
@@ -357,6 +344,18 @@ def customer_scorecard_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_
                               extracts.chassis_claims(t.claim_lines, p.start, p.end), p)
 
 
+def engine_customer_scorecard_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                     n_months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Engine customers: cost, claims, active units, CPU and CPC over the latest three months.
+
+    A unit is active when its VIN has exactly one contract row in the window.
+    """
+    t, p = Tables(spark, base_dir), _period(as_of, n_months)
+    claims = with_dealer_type(extracts.engine_claims(t.claim_lines, p.start, p.end))
+    return customer_scorecard(extracts.engine_contracts(t.contracts), claims, p,
+                              mode="exactly_one")
+
+
 def top_customers_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                          n_months: int = DEFAULT_MONTHS,
                          min_units: int = TOP_CUSTOMER_MIN_UNITS,
@@ -376,6 +375,15 @@ def engine_customer_units_report(spark: SparkSession, base_dir: str, as_of=DEFAU
         .select("customer", F.col("active_units").cast("bigint"))
 
 
+def engine_dealer_scorecard_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                   n_months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Engine dealers by name and type: cost, claims and CPC over the latest three months."""
+    t, p = Tables(spark, base_dir), _period(as_of, n_months)
+    claims = with_dealer_type(extracts.engine_claims(t.claim_lines, p.start, p.end))
+    return (dealer_scorecard(claims.drop("dealer_code"), p)
+            .withColumnsRenamed({"dealer": "dealer_name", "dealer_type_code": "dealer_type"}))
+
+
 def dealer_scorecard_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                             n_months: int = DEFAULT_MONTHS) -> DataFrame:
     """Chassis dealers: cost, claims and CPC over the latest three months."""

@@ -156,7 +156,7 @@ def run_dashboard(spark: SparkSession, base_dir: str, preset: DashboardPreset,
     wide = panel_layout(dashboard_panels(preset.load_contracts(t, period),
                                          preset.load_claims(t, period), period, preset,
                                          materialize=True))
-    wide = wide.repartition("portfolio")
+    wide = wide.repartitionByRange("portfolio", "row")
     path = output_dir or run_folder(spark, f"{preset.product.lower()}_dashboard")
     sinks.write_extract(wide, path, ["portfolio"])
     schema = wide.drop("portfolio").schema.add("portfolio", "string")
@@ -205,4 +205,5 @@ def panel_layout_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """The chassis panels of every portfolio laid side by side (not written)."""
     t, period = Tables(spark, base_dir), ReportingPeriod.of(as_of, n_months)
     return panel_layout(dashboard_panels(CHASSIS.load_contracts(t, period),
-                                         CHASSIS.load_claims(t, period), period, CHASSIS))
+                                         CHASSIS.load_claims(t, period), period, CHASSIS,
+                                         materialize=True))

@@ -74,7 +74,7 @@ def plan_metadata(rate_plans: DataFrame, plan_ids: Sequence[str] | None = None)
                      F.min("product").alias("product"),
                      F.min("base_emission_year").alias("base_emission_year")))
     if plan_ids is not None:
-        wanted = rate_plans.sparkSession.createDataFrame([(p,) for p in plan_ids],
+        wanted = rate_plans.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(plan_ids)],
                                                          "plan_id string")
         per_plan = wanted.join(per_plan, "plan_id", "left")
     conflict = (F.col("_n_cutoff") > 1) | (F.col("_n_product") > 1) | (F.col("_n_base") > 1)
@@ -92,15 +92,17 @@ def plan_metadata(rate_plans: DataFrame, plan_ids: Sequence[str] | None = None)
 
 
 def consistent_plans(rate_plans: DataFrame) -> DataFrame:
-    """Plans whose definition lines agree: plan_id, cutoff_date, product, base_emission_year."""
+    """Plans whose lines agree on product and base emission-year.
+
+    Rates depend on these two only, so a plan with several cutoff texts is kept.
+    """
     return (rate_plans.groupBy("plan_id")
-            .agg(F.count_distinct("cutoff_text").alias("a"), F.count_distinct("product").alias("b"),
-                 F.count_distinct("base_emission_year").alias("c"),
-                 F.min("cutoff_text").alias("cutoff_text"), F.min("product").alias("product"),
+            .agg(F.count_distinct("product").alias("products"),
+                 F.count_distinct("base_emission_year").alias("base_years"),
+                 F.min("product").alias("product"),
                  F.min("base_emission_year").alias("base_emission_year"))
-            .where((F.col("a") == 1) & (F.col("b") == 1) & (F.col("c") == 1))
-            .select("plan_id", F.to_date("cutoff_text", "M/d/yyyy").alias("cutoff_date"),
-                    "product", "base_emission_year"))
+            .where("products = 1 and base_years = 1")
+            .select("plan_id", "product", "base_emission_year"))
 
 
 def plan_products(rate_plans: DataFrame) -> DataFrame:
@@ -479,9 +481,9 @@ def cohort_component_grid(summary: DataFrame, components: DataFrame,
                     "component_name", "actual_cost"))
 
 
-def term_combinations(grid: DataFrame, planned_engines: DataFrame) -> DataFrame:
-    """Distinct sold terms (months, miles) of planned engines with their grid row counts."""
-    return (grid.join(planned_engines.select("engine_model").distinct(), "engine_model",
+def term_combinations(coverages: DataFrame, planned_engines: DataFrame) -> DataFrame:
+    """Distinct sold terms (months, miles) of planned engines with their coverage row counts."""
+    return (coverages.join(planned_engines.select("engine_model").distinct(), "engine_model",
                       "left_semi")
             .groupBy("months", "miles").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -724,7 +726,7 @@ def cohort_component_grid_report(spark: SparkSession, base_dir: str,
 def term_combinations_report(spark: SparkSession, base_dir: str,
                              cutoff=DEFAULT_CUTOFF) -> DataFrame:
     r = RatePlanInputs(spark, base_dir, cutoff)
-    return term_combinations(r.grid(), r.planned_engines())
+    return term_combinations(r.forecast(), r.planned_engines())
 
 
 def gross_component_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:

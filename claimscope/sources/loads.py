@@ -56,7 +56,7 @@ def clean_claim_lines(claim_lines: DataFrame) -> DataFrame:
     are kept as they are: cleaning here only decides whether a line can be
     placed in time and cost.
     """
-    return _tagged(claim_lines.dropDuplicates(["line_id"]),
+    return _tagged(claim_lines.distinct(),
                    F.col("cost").isNotNull() & F.col("in_service_date").isNotNull())
 
 

@@ -19,10 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Text comes back exactly: outer spaces and line breaks stay, quotes are doubled, and null
+# has a mark of its own, so that empty text stays empty.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A file with line breaks inside values is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "errorifexists") -> str:
     """Write ``df`` as a headed CSV extract (one folder per ``partition_by`` value)."""
-    writer = df.write.mode(mode).option("header", True)
+    writer = df.write.mode(mode).options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -31,7 +39,7 @@ def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_extract(spark, path: str, schema) -> DataFrame:
     """Read an extract written by :func:`write_extract` with its original schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
 
 
 def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int,
@@ -48,5 +56,5 @@ def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts
     ordered = (df.repartitionByRange(n_parts, *order_by)
                .sortWithinPartitions(*order_by)
                .withColumn("run_date", F.lit(run_date.isoformat())))
-    ordered.write.mode(mode).option("header", True).partitionBy("run_date").csv(path)
+    ordered.write.mode(mode).options(**CSV_FORMAT).partitionBy("run_date").csv(path)
     return path

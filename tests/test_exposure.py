@@ -63,3 +63,17 @@ def test_key_without_active_units_reports_zero_rows(spark):
                                      "begin_date date, end_date date")
     got = active_units_by_month(df, PERIOD, ["vin", "customer"], ["portfolio"]).collect()
     assert len(got) == PERIOD.n_months and all(r.active_units == 0 for r in got)
+
+
+def test_active_units_over_more_months_than_one_mask_holds(spark):
+    import datetime as dt
+
+    from claimscope.functions.dates import ReportingPeriod
+    from claimscope.operators import exposure
+    rows = [("a", dt.date(2010, 1, 1), dt.date(2030, 1, 1)), ("b", dt.date(2022, 12, 15), dt.date(2023, 2, 15)),
+            ("b", dt.date(2018, 1, 15), dt.date(2018, 3, 15))]
+    contracts = spark.createDataFrame(rows, "vin string, begin_date date, end_date date")
+    period = ReportingPeriod.of(dt.date(2023, 7, 15), 72)
+    got = {r.month_end: r.active_units for r in exposure.active_units_by_month(contracts, period, ["vin"]).collect()}
+    assert got == {m: len({v for v, b, e in rows if b < m < e}) for m in period.month_ends()}
+    assert len(got) == 72

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.plans import rates as r
+from claimscope.sources import sinks
 
 REFERENCE_TERMS = ((36, 300000), (48, 400000), (60, 500000), (72, 600000))
 
@@ -272,6 +273,5 @@ def test_rate_job_equals_report_of_its_inputs(spark, tmp_path):
     rounded = [F.round(c, 6).alias(c) if c in numeric else F.col(c) for c in cols]
     assert job.count() == plain.count()
     assert job.select(*rounded).exceptAll(plain.select(*rounded)).count() == 0
-    exported = spark.read.option("header", True).schema(
-        plain.schema.add("run_date", "string")).csv(out)
+    exported = sinks.read_extract(spark, out, plain.schema.add("run_date", "string"))
     assert exported.count() == plain.count()

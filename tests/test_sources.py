@@ -24,3 +24,14 @@ def test_price_list_file_round_trip(spark, tmp_path, fmt):
     cols = back.columns
     assert back.exceptAll(prices.select(*cols)).count() == 0
     assert prices.select(*cols).exceptAll(back).count() == 0
+
+
+def test_extracts_keep_text_exactly(spark, tmp_path):
+    from claimscope.sources import sinks
+    rows = [(1, "  Acme "), (2, ""), (3, None), (4, 'say "hi", then\nleave\\'), (5, "a,b"), (6, '"')]
+    df = spark.createDataFrame(rows, "id int, name string")
+    path = sinks.write_extract(df, str(tmp_path / "plain"))
+    assert sorted(map(tuple, sinks.read_extract(spark, path, df.schema).collect())) == rows
+    path = sinks.write_dated_parts(df, str(tmp_path / "dated"), ["id"], 2, "2024-01-31")
+    back = sinks.read_extract(spark, path, df.schema.add("run_date", "string")).drop("run_date")
+    assert sorted(map(tuple, back.collect())) == rows
