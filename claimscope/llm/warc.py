@@ -117,8 +117,10 @@ def chain_from_start(links: DataFrame) -> DataFrame:
     """``file`` and ``at`` of the places that ``links`` (file, at, next) reach from offset 0.
 
     After round k the first 2**k records of each file are known and a jump spans as many.
+    The links stay partitioned by file, so that the rounds need not shuffle them again.
     """
-    jumps = checkpointed(links)
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = jumps = checkpointed(links.repartition(partitions, "file"))
     reached, known = checkpointed(links.where("at = 0").select("file", "at")), 0
     while (count := reached.count()) > known:
         known = count
