@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.tables import checkpointed, written
+from claimscope.llm.tables import written
 from claimscope.session import run_folder
 from claimscope.sources.tables import read_table
 
@@ -116,17 +116,44 @@ def _described(pieces: DataFrame) -> DataFrame:
 def chain_from_start(links: DataFrame) -> DataFrame:
     """``file`` and ``at`` of the places that ``links`` (file, at, next) reach from offset 0.
 
-    After round k the first 2**k records of each file are known and a jump spans as many.
+    After round k the first 2**k places of each file are known and a jump spans as many.
+    A null ``next`` ends a chain.
     """
-    jumps = checkpointed(links)
-    reached, known = checkpointed(links.where("at = 0").select("file", "at")), 0
-    while (count := reached.count()) > known:
-        known = count
-        ahead = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = checkpointed(reached.union(ahead))
+    jumps = written(links, "archive-jumps")
+    reached = written(links.where("at = 0").select("file", "at"), "archive-chain")
+    while True:
+        ahead = written(reached.join(jumps, ["file", "at"]).where("next is not null")
+                        .select("file", F.col("next").alias("at")), "archive-chain")
+        if ahead.isEmpty():
+            return reached
+        reached = reached.union(ahead)
         onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("further"))
-        jumps = checkpointed(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("further").alias("next")))
-    return reached
+        jumps = written(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("further").alias("next")),
+                        "archive-jumps")
+
+
+def _with_runs(found: DataFrame) -> DataFrame:
+    """Adds ``run``: the offset of the first of the candidates that follow on each other."""
+    order = Window.partitionBy("file").orderBy("at")
+    begins = F.coalesce(F.lag("next").over(order) != F.col("at"), F.lit(True))
+    return (found.withColumn("begins", begins)
+            .withColumn("run", F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(order))
+            .drop("begins"))
+
+
+def _entries(found: DataFrame) -> DataFrame:
+    """``file``, ``run`` and ``entry``: where the chain of records enters each run it reaches.
+
+    From there it follows the run to its end. Only payloads that contain a record start
+    break runs, so there are far fewer runs to jump between than records.
+    """
+    ends = found.groupBy("file", "run").agg(F.max("next").alias("entry"))
+    places = found.select("file", F.col("at").alias("entry"), F.col("run").alias("next_run"))
+    hops = written(ends.join(places, ["file", "entry"], "left"), "archive-runs")
+    reached = chain_from_start(hops.select("file", F.col("run").alias("at"), F.col("next_run").alias("next")))
+    entered = hops.where("next_run is not null").join(reached.withColumnRenamed("at", "run"), ["file", "run"], "left_semi")
+    return (entered.select("file", F.col("next_run").alias("run"), "entry")
+            .union(reached.where("at = 0").select("file", "at", "at")))
 
 
 FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "payload_bytes", "payload_digest")
@@ -139,13 +166,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A revisit has the length and digest that it states for the payload it refers to.
     Records whose payload contains a record start are put together from its pieces.
     """
-    found = written(_candidates(spark, path).drop("value"), "archive-candidates")
     after = F.col("at") + len(MAGIC) + F.col("head_bytes") + F.col("length") + 2 * len(END)
-    real = chain_from_start(found.select("file", "at", after.alias("next"))).withColumn("real", F.lit(True))
+    found = written(_with_runs(_candidates(spark, path).drop("value").withColumn("next", after)), "archive-candidates")
     upto = Window.partitionBy("file").orderBy("at")
-    owned = found.join(real, ["file", "at"], "left").withColumn(
-        "record", F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(upto))
-    parts = owned.where("real is null and record is not null").select("file", "record").distinct()
+    owned = (found.join(_entries(found), ["file", "run"], "left")
+             .withColumn("real", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
+             .withColumn("record", F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(upto)))
+    parts = owned.where("not real and record is not null").select("file", "record").distinct()
     whole = (owned.where("real").join(parts, ["file", "record"], "left_anti")
              .select("file", F.col("record").alias("offset"), *FIELDS))
 

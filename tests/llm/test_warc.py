@@ -26,3 +26,14 @@ def test_chain_reaches_only_linked_places(spark):
     links = [("f", i, i + 10) for i in range(0, 1000, 10)] + [("f", 5, 15), ("g", 3, 0), ("h", 0, 7)]
     got = warc.chain_from_start(spark.createDataFrame(links, "file string, at long, next long"))
     assert {tuple(r) for r in got.collect()} == {("f", i) for i in range(0, 1001, 10)} | {("h", 0), ("h", 7)}
+
+
+def test_records_in_payloads_never_count(spark, tmp_path):
+    # Made up for the test: payloads whose records link to each other, to places between and past the end.
+    html = [FAKE * (i % 4) + "x" * i + (FAKE.replace("5", "100000") if i % 7 == 0 else "") for i in range(120)]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").selectExpr("*", "null as url")
+    warc.write_archives(pages.coalesce(2), str(tmp_path / "archives"))
+    got = {r.record_id: r.payload_digest for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()
+           if r.record_type == "response"}
+    assert got and all(hashlib.sha1(html[int(k[10:-1])].encode()).hexdigest() == v for k, v in got.items())
+    assert warc.read_archives(spark, str(tmp_path / "archives")).count() == len(html)
