@@ -44,7 +44,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--cutoff", default=str(rates.DEFAULT_CUTOFF), help="rate job: cutoff date")
     p.add_argument("--plan", action="append", dest="plans",
                    help="rate job: plan id (repeat for several; default every consistent plan)")
-    p.add_argument("--parts", type=int, default=2, help="rate job: number of dated parts")
+    p.add_argument("--parts", type=int, help="rate job: number of dated parts (default: by size)")
     p.add_argument("--once", action="store_true", help="stream jobs: stop when caught up")
     p.add_argument("--trigger", default="1 minute", help="stream jobs: processing interval")
     args = p.parse_args(argv)

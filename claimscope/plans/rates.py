@@ -224,6 +224,21 @@ def base_year_share(shares: DataFrame, plans: DataFrame) -> DataFrame:
                          "engine_model", "cost", "share")
 
 
+def component_shares(shares: DataFrame, plans: DataFrame) -> DataFrame:
+    """Base-year share per plan, emission-year, component and planning group, one row each.
+
+    Unlike :func:`base_year_share`, a component in two planning groups keeps each group's own
+    share, and the shares of a component listed twice in the base year add up.
+    """
+    keys = ["plan_id", "component_code", "planning_group"]
+    base = (shares.join(plans.select("plan_id", "base_emission_year"), "plan_id")
+            .where(F.col("emission_year") == F.col("base_emission_year"))
+            .groupBy(*keys).agg(F.sum("share").alias("share")))
+    years = shares.select(*keys, "emission_year", "engine_model").distinct()
+    return years.join(base, keys, "left").select(
+        "plan_id", "emission_year", "component_code", "planning_group", "engine_model", "share")
+
+
 def _reference_grid() -> Column:
     return F.explode(F.array(*[
         F.struct(F.lit(m).alias("reference_months"), F.lit(mi).alias("reference_miles"))
@@ -240,7 +255,7 @@ def gross_component_rate(shares: DataFrame, failure_rates: DataFrame,
                          cpc: DataFrame) -> DataFrame:
     """Per component, reference term and rating segment: failure rate, CPC and their product.
 
-    ``shares`` comes from :func:`base_year_share`; ``failure_rates`` and
+    ``shares`` comes from :func:`component_shares`; ``failure_rates`` and
     ``cpc`` are the plan-level tables. Failure rates match plan, group,
     emission-year, engine and the reference months, and keep their torque
     and vocation segment; CPC matches plan, group, emission-year and engine.
@@ -488,32 +503,44 @@ def term_combinations(coverages: DataFrame, planned_engines: DataFrame) -> DataF
             .groupBy("months", "miles").agg(F.count(F.lit(1)).alias("rows")))
 
 
+_RATE_KEY = ("plan_id", "engine_model", *SEGMENT_KEY, "component_code", "months", "miles")
+
+
+def rates_by_year(rates: DataFrame) -> DataFrame:
+    """Planned rates per engine, segment, component and sold term: ``years`` lists them in order
+    of emission-year. A component in several planning groups costs the sum of its groups' rates."""
+    return (rates.groupBy(*_RATE_KEY, "emission_year")
+            .agg(F.sum("strategic_rate").alias("strategic_rate"), F.sum("real_rate").alias("real_rate"))
+            .groupBy(*_RATE_KEY)
+            .agg(F.array_sort(F.collect_list(F.struct("emission_year", "strategic_rate", "real_rate")))
+                 .alias("years")))
+
+
+def _nearest_rate(rate: str) -> Column:
+    """The rate of the row's emission-year, else of the nearest earlier year that has one, else
+    of the nearest later; 0 for a component that is planned but has no rate in any year."""
+    known = F.filter("years", lambda y: y[rate].isNotNull())
+    upto = F.filter(known, lambda y: y["emission_year"] <= F.col("emission_year"))
+    return F.coalesce(F.get(upto, F.size(upto) - 1)[rate], F.get(known, F.lit(0))[rate],
+                      F.when(F.col("years").isNotNull(), F.lit(0.0)))
+
+
 def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFrame
                       ) -> DataFrame:
     """Planned rate per cohort and component, split into paid and remaining, beside actuals.
 
     ``grid`` is the cohort-component grid keyed by cohort and rating segment.
-    Cohorts of planned engines take the plan from their engine; rates join on
-    plan, emission-year, engine, segment, component and sold term (missing
-    rates are 0 before the join); cohorts without a match are filled from
-    the nearest emission-year of the same plan, engine, segment, component
-    and term.
+    Cohorts of planned engines take the plan from their engine, and the rate
+    of their engine, segment, component, sold term and emission-year, or of
+    the nearest year that has one. Every grid row appears once per plan; its
+    rates are null where the plan does not price the component.
     """
     engines = planned_engines.select("plan_id", "engine_model").distinct()
-    rated = (rates.select("plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
-                          "component_code", "months", "miles",
-                          F.coalesce("strategic_rate", F.lit(0.0)).alias("strategic_rate"),
-                          F.coalesce("real_rate", F.lit(0.0)).alias("real_rate")))
-    joined = (grid.join(engines, "engine_model")
-              .join(rated, ["plan_id", "emission_year", "engine_model", *SEGMENT_KEY,
-                            "component_code", "months", "miles"], "left"))
-    order = ["emission_year", "emission_group", "in_service_year", "in_service_month",
-             "package", "status"]
-    filled = group_fill(joined, ["plan_id", "engine_model", *SEGMENT_KEY, "component_code",
-                                 "miles", "months"],
-                        order, ["strategic_rate", "real_rate"])
+    priced = (grid.join(engines, "engine_model").join(rates_by_year(rates), list(_RATE_KEY), "left")
+              .withColumns({c: _nearest_rate(c) for c in ("strategic_rate", "real_rate")})
+              .drop("years"))
     units = F.col("units").cast("double")
-    return (filled
+    return (priced
             .withColumn("actual_cost", F.coalesce("actual_cost", F.lit(0).cast("decimal(38,2)")))
             .withColumn("paid_strategic", F.col("strategic_rate") * F.col("paid_share") * units)
             .withColumn("remaining_strategic",
@@ -584,7 +611,7 @@ class RatePlanInputs:
         return self.costs.select("plan_id", "engine_model").distinct()
 
     def shares(self) -> DataFrame:
-        return base_year_share(share_of_group(self.costs, self.groups), self.plans)
+        return component_shares(share_of_group(self.costs, self.groups), self.plans)
 
     def gross(self) -> DataFrame:
         return gross_component_rate(self.shares(), self.failure_rates, self.cpc)
@@ -756,14 +783,17 @@ def planned_vs_actual_report(spark: SparkSession, base_dir: str,
 REPORT_ORDER = ("plan_id", *COHORT_KEY, *SEGMENT_KEY, "component_code")
 
 
-def rate_report_export(report: DataFrame, path: str, run_date, n_parts: int = 2) -> str:
-    """Write the planned-versus-actual report as ``n_parts`` ordered, date-stamped parts."""
+def rate_report_export(report: DataFrame, path: str, run_date, n_parts: int | None = None) -> str:
+    """Write the planned-versus-actual report as ordered, date-stamped parts.
+
+    ``n_parts`` sets their number, and with it that of the writing tasks; by default Spark does.
+    """
     return sinks.write_dated_parts(report, path, REPORT_ORDER, n_parts, run_date)
 
 
 def rate_report_export_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF,
                               output_dir: str | None = None, run_date=None,
-                              n_parts: int = 2) -> DataFrame:
+                              n_parts: int | None = None) -> DataFrame:
     """Export the report as dated parts and return the exported rows as read back."""
     report = RatePlanInputs(spark, base_dir, cutoff).report()
     path = output_dir or run_folder(spark, "rate_report")
@@ -775,7 +805,7 @@ def rate_report_export_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
 def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF,
                               plan_ids: Sequence[str] | None = None,
                               output_dir: str | None = None, run_date=None,
-                              n_parts: int = 2) -> DataFrame:
+                              n_parts: int | None = None) -> DataFrame:
     """The whole accuracy job for the chosen plans (default: every plan whose lines agree).
 
     Coverages and forecasts are limited to the segments the plans price.

@@ -47,13 +47,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; if unset, registers a folder under the
-    warehouse directory so that ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir``. If unset, a local session registers a folder
+    under the warehouse directory, and a session on a cluster fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_claimscope_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -42,9 +42,9 @@ def read_extract(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
 
 
-def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int,
+def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int | None,
                       run_date, mode: str = "errorifexists") -> str:
-    """Write rows as ``n_parts`` ordered, date-stamped parts.
+    """Write rows as ``n_parts`` ordered, date-stamped parts (None: as many as Spark chooses).
 
     Rows are range-partitioned on ``order_by`` into ``n_parts`` contiguous
     slices (sizes are approximately equal; the boundaries come from a
@@ -53,7 +53,8 @@ def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts
     gives the rows in ``order_by`` order.
     """
     run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
-    ordered = (df.repartitionByRange(n_parts, *order_by)
+    slices = [] if n_parts is None else [n_parts]
+    ordered = (df.repartitionByRange(*slices, *order_by)
                .sortWithinPartitions(*order_by)
                .withColumn("run_date", F.lit(run_date.isoformat())))
     ordered.write.mode(mode).options(**CSV_FORMAT).partitionBy("run_date").csv(path)
