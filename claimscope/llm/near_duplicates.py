@@ -12,9 +12,10 @@ documents that links connect form one group.
    gives as many pairs as members, not their square.
 3. The odd sketches drop pairs that are clearly less similar; the full sets of the
    others are compared.
-4. Where a bucket still spans several groups, its members outside the pivot's group
-   are paired with the members of other groups and compared in the same way. So no
-   link between groups is lost to the pivots.
+4. Where a bucket still spans several groups, its members meet again by their rarest
+   shingles, of which similar sets must share one, and are compared in the same way. So
+   no link between groups is lost to the pivots, and a passage that very many documents
+   contain brings none of them together.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.components import connected_components
@@ -165,6 +166,46 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _rare_shingles(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as two linked sets must share one of.
+
+    ``place`` is the shingle's place in the set when the rarest come first. Shingles of a
+    single set count for the places but are left out.
+    """
+    shingles = undecided.join(sets, "set_id").select(
+        "set_id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("set_id")
+    single = F.col("size") - F.count("*").over(own)
+    place = single + F.row_number().over(own.orderBy("n", "shingle"))
+    return (shingles.join(shared, "shingle").withColumn("place", place)
+            .where(F.col("place") <= F.col("size") - F.ceil(percent * F.col("size") / 100) + 1)
+            .select("shingle", "set_id", "root", "size", "place"))
+
+
+def _pairs_between_groups(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``undecided`` sets (set_id, root) of different groups that may be linked.
+
+    Of the sets with a rare shingle in common, those outside one group are paired with
+    the others, so a large group is never paired with itself. Two linked sets share at
+    least ``needed`` shingles, hence the first that they share has that many places from
+    it to the end of each set.
+    """
+    rare = written(_rare_shingles(undecided, sets, percent), "near-duplicate-rare-shingles")
+    any_root = F.min(F.struct(F.xxhash64("shingle", "set_id"), "root"))["root"]
+    pivots = (rare.groupBy("shingle")
+              .agg(any_root.alias("pivot_root"), F.min("root").alias("a"), F.max("root").alias("b"))
+              .where("a <> b").select("shingle", "pivot_root"))
+    rare = rare.join(pivots, "shingle")
+    outside = rare.where("root <> pivot_root").select(
+        "shingle", *(F.col(c).alias(f"out_{c}") for c in ("set_id", "root", "size", "place")))
+    needed = F.ceil(percent * (F.col("size") + F.col("out_size")) / (100 + percent))
+    alike = needed <= F.least(F.col("size") - F.col("place"), F.col("out_size") - F.col("out_place")) + 1
+    return (rare.join(outside, "shingle").where(alike)
+            .where("root <> out_root and (root = pivot_root or set_id > out_set_id)")
+            .select(*_ordered("set_id", "out_set_id")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -200,13 +241,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     root = F.coalesce("root", "set_id")
     grouped = (members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("band", "set_id", "pivot", root.alias("root")))
-    pivots = grouped.where("set_id = pivot").select("band", F.col("root").alias("pivot_root"))
-    grouped = grouped.join(pivots, "band")
-    outside = grouped.where("root <> pivot_root").select(
-        "band", F.col("set_id").alias("out"), F.col("root").alias("out_root"))
-    rest = (grouped.where("set_id <> pivot").join(outside, "band")
-            .where("root <> out_root and (root = pivot_root or set_id > out)")
-            .select(*_ordered("set_id", "out")).distinct())
+    split = grouped.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+    undecided = written(grouped.join(split, "band", "left_semi").select("set_id", "root").distinct(),
+                        "near-duplicate-undecided")
+    rest = _pairs_between_groups(undecided, sets, percent)
     links = links.union(_links(rest, nodes, sets, percent))
     roots = connected_components(links)
 
