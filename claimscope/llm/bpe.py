@@ -16,10 +16,12 @@ import json
 import os
 from collections.abc import Callable
 from functools import cache
+from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from claimscope.llm.words import value_hashes
 from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Texts that are encoded together.
-BATCH = 128
+#: Texts of about so many bytes are handled together.
+BATCH_BYTES = 1 << 19
 #: The only way of cutting words that is built in, as the file states it.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
@@ -220,8 +222,10 @@ def _column(kind: pa.DataType, data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _joined(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """``convert`` applied to some rows at a time, which bounds the memory."""
-    parts = [convert(column.slice(at, BATCH)) for at in range(0, len(column), BATCH)]
-    return pa.concat_arrays(parts or [convert(column)])
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    batch = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(column)]
+    return pa.concat_arrays([convert(column.slice(a, b - a)) for a, b in pairwise(cuts)])
 
 
 def encoded(known: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -264,6 +268,21 @@ class Tokenizer:
 
         return texts.withColumn(text_column, F.arrow_udf(decode, "string")(ids_column))
 
+    def encode_and_decode(self, texts: DataFrame, text_column: str, ids_column: str,
+                          decoded_column: str) -> DataFrame:
+        """Adds what ``encode`` and ``decode`` do, by one Python process for each task instead of two."""
+        content = self.content
+
+        def both(column: pa.Array) -> pa.Array:
+            known = vocabulary(content.value)
+            ids = _joined(column, lambda part: encoded(known, part))
+            return pa.StructArray.from_arrays([ids, _joined(ids, lambda part: decoded(known, part))],
+                                              names=["ids", "decoded"])
+
+        coded = F.arrow_udf(both, "ids binary, decoded string")(text_column)
+        return (texts.withColumn("_coded", coded).withColumn(ids_column, F.col("_coded.ids"))
+                .withColumn(decoded_column, F.col("_coded.decoded")).drop("_coded"))
+
 
 def default_vocabulary() -> str:
     """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -276,8 +295,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     A null or empty text has no tokens and decodes to an empty text.
     """
     tokenizer = Tokenizer(docs.sparkSession, path or default_vocabulary())
-    coded = tokenizer.encode(docs.select("doc_id", "text"), "text", "ids").select("doc_id", "ids")
-    return tokenizer.decode(coded, "ids", "decoded").select(
+    return tokenizer.encode_and_decode(docs.select("doc_id", "text"), "text", "ids", "decoded").select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

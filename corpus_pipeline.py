@@ -54,8 +54,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, packed as 32-bit integers, and a digest of their decoding."""
     tokenizer = bpe.Tokenizer(spark, bpe.default_vocabulary())
-    coded = tokenizer.encode(docs.select("doc_id", "source", "text"), "text", "ids").drop("text")
-    return tokenizer.decode(coded, "ids", "decoded").select(
+    docs = docs.select("doc_id", "source", "text")
+    return tokenizer.encode_and_decode(docs, "text", "ids", "decoded").select(
         "doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
