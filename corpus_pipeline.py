@@ -37,7 +37,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later repeats of passages; those of which nothing is left go."""
     cut = line_dedup.drop_repeated_runs(docs)
-    left = cut.where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = cut.where((F.col("dropped_words") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return _with_length(left).select(*docs.columns)
 
 
