@@ -1,6 +1,7 @@
 """Licences of files: from notices in their text, else from the nearest directory above.
 
-Notices are lines that speak of a licence, and the whole text of licence files. Each is
+Notices are lines and sentences that speak of a licence, and the whole text of licence
+files. Sentences go on over line breaks and comment marks, as headers are wrapped. Each is
 compared with licence templates by the cosine of TF-IDF vectors, whose document
 frequencies come from all files. A file without a notice of its own takes the licence of
 the closest directory above it that holds a licence file. Everything is joins and
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
@@ -29,8 +35,16 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("proprietary", "All rights reserved."),
 )
+#: Stands beside licences too, so any other licence of the same file counts before it.
+RESERVED = "proprietary"
 NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|redistribut|permission is hereby"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+#: A line that names the holder; it belongs to no paragraph, as licence texts follow it directly.
+HOLDER_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright(?!\s+(notice|holder|owner|law|licen))|(\(c\)|©)\s*\d{4}).*$"
+#: Lines without a letter or digit, such as empty comment lines, separate paragraphs.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+LINE_BREAK = r"\n[^\p{L}\p{N}\n]*"
+SENTENCE_END = r"(?<=[.:;!?])\s+(?=[^\p{L}\p{N}\s]*\p{Lu})"
 LEAST_COSINE = 0.6
 WORD = r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]"
 
@@ -39,6 +53,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def sentences(text: Column) -> Column:
+    """Sentences of ``text``, each on one line and without the comment marks between its lines."""
+    paragraphs = F.split(F.regexp_replace(text, HOLDER_LINE, ""), PARAGRAPH_END)
+    return F.flatten(F.transform(paragraphs, lambda p: F.split(F.regexp_replace(p, LINE_BREAK, " "), SENTENCE_END)))
+
+
 def _weighted(counted: DataFrame, rarity: DataFrame, unseen: float, key: list[str]) -> DataFrame:
     """TF-IDF weight of each word, divided by the length of its vector."""
     weight = F.col("n") * F.coalesce("idf", F.lit(unseen))
@@ -52,8 +72,9 @@ def find_licenses(files: DataFrame) -> DataFrame:
 
     ``found_in`` is ``notice`` for a licence in the file itself, else the directory whose
     licence file applies (empty for the root); all are null without a licence, and
-    ``score`` only belongs to notices. Of equally similar licences the first by name
-    counts. Null texts have no notice; a null path inherits nothing.
+    ``score`` only belongs to notices. The most similar licence counts, of equally similar
+    ones the first by name, and reserved rights only if the file names no licence. Null
+    texts have no notice; a null path inherits nothing.
     """
     spark = files.sparkSession
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, text string")
@@ -71,7 +92,9 @@ def find_licenses(files: DataFrame) -> DataFrame:
     unseen = spark.range(1).select(rarest).first()[0]
 
     is_license_file = F.col("path").rlike(LICENSE_FILE)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
+    pieces = F.array_distinct(F.concat(F.split("text", "\n"), sentences(F.col("text"))))
+    lines = F.when(F.col("text").rlike(NOTICE), F.filter(pieces, lambda piece: piece.rlike(NOTICE))).otherwise(
+        F.array().cast("array<string>"))
     notices = F.when(is_license_file, F.array_append(lines, F.col("text"))).otherwise(lines)
     counts = (files.select("path", F.posexplode(notices).alias("notice", "line"))
               .select("path", "notice", F.explode(words(F.col("line"))).alias("word"))
@@ -81,7 +104,8 @@ def find_licenses(files: DataFrame) -> DataFrame:
     best = (ours.join(theirs, "word").groupBy("path", "notice", "template")
             .agg(F.sum(F.col("weight") * F.col("wanted")).alias("score")).where(F.col("score") >= LEAST_COSINE)
             .join(templates.select("template", "license"), "template").groupBy("path")
-            .agg(F.min(F.struct((-F.round("score", 9)).alias("order"), "license")).alias("best"))
+            .agg(F.min(F.struct((F.col("license") == RESERVED).alias("reserved"),
+                                (-F.round("score", 9)).alias("order"), "license")).alias("best"))
             .select("path", F.col("best.license").alias("own"), (-F.col("best.order")).alias("score")))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
