@@ -4,6 +4,9 @@ A fingerprint holds every hash of a five-word shingle that lies below a fixed fr
 all hashes, so its size follows the text's. Fingerprints of the same fraction merge by
 union and show how much of one text another contains, whatever their lengths. All
 functions are column expressions.
+
+A short text keeps more than that fraction, so that it has a fingerprint at all. Two texts
+are therefore compared by the hashes up to the bound below which both fingerprints are whole.
 """
 
 from __future__ import annotations
@@ -35,25 +38,44 @@ def with_fingerprint(texts: DataFrame, text_column: str, name: str) -> DataFrame
     smallest = F.slice(F.array_sort(F.array_distinct("_shingles")), 1, LEAST_HASHES)
     # Each step uses the one before twice, which keeps the optimizer from repeating it.
     return (texts.withColumn("_words", words).withColumn("_shingles", shingles)
-            .withColumn(name, F.when(F.size(kept) < LEAST_HASHES, F.array_sort(F.array_distinct(
+            .withColumn(name, F.when(F.size(F.array_distinct(kept)) < LEAST_HASHES, F.array_sort(F.array_distinct(
                 F.concat(kept, smallest)))).otherwise(F.array_sort(F.array_distinct(kept))))
             .drop("_words", "_shingles"))
 
 
 def merged(a: Column, b: Column) -> Column:
     """Fingerprint of two texts together."""
-    return F.array_sort(F.array_union(a, b))
+    both = F.array_sort(F.array_union(a, b))
+    return F.array_union(F.slice(both, 1, LEAST_HASHES), F.filter(both, lambda h: h < _BELOW))
+
+
+def _whole_up_to(fingerprint: Column) -> Column:
+    """The largest hash up to which a fingerprint holds all hashes of its text."""
+    return F.when(F.size(fingerprint) < LEAST_HASHES, F.lit(2**63 - 1)).otherwise(
+        F.greatest(F.element_at(fingerprint, -1), F.lit(_BELOW - 1)))
+
+
+def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
+    """How many hashes of each fingerprint the other one would hold if its text had them."""
+    size = lambda own, other: F.size(F.filter(own, lambda h: h <= _whole_up_to(other)))
+    return size(a, b), size(b, a)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 0 for an empty one."""
-    return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part)).otherwise(0.0)
+    """Estimated share of the first text's shingles that the second has; 0 for an empty one.
+
+    Null if the first text is so short that none of its hashes can be compared.
+    """
+    compared, _ = _comparable(part, whole)
+    share = F.when(compared > 0, F.size(F.array_intersect(part, whole)) / compared)
+    return F.when(F.size(part) > 0, share).otherwise(0.0)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of both texts' shingles that they have in common; 1 for equal fingerprints."""
     shared = F.size(F.array_intersect(a, b))
-    together = F.size(a) + F.size(b) - shared
+    of_a, of_b = _comparable(a, b)
+    together = of_a + of_b - shared
     return F.when(together > 0, shared / together).otherwise(1.0)
 
 
