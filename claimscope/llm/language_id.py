@@ -107,19 +107,21 @@ class LanguageFilters:
 
 
 def learn(labelled: DataFrame) -> LanguageFilters:
-    """Filters from ``labelled`` (text, lang), without nulls.
+    """Filters from ``labelled`` (text, lang), without nulls. Copies of a text count once.
 
     What comes to the driver is a count and a few thousand n-grams for each language.
     """
-    totals = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    distinct = labelled.select("lang", "hash").distinct()
+    totals = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    place = F.pmod("hash", F.lit(1 << 20))
     picked = F.lit(False)
     for lang, n in totals.items():
         picked |= (F.col("lang") == lang) & (place < min(1.0, TRAINING_DOCUMENTS / n) * (1 << 20))
-    sample = labelled.where(picked)
+    sample = labelled.where(picked).dropDuplicates(["lang", "hash"])
     found = (sample.select("lang", F.explode(F.arrow_udf(document_grams, "array<int>")("text")).alias("gram"))
              .groupBy("lang", "gram").agg(F.count("*").alias("n")))
-    sizes = sample.groupBy("lang").agg(F.count("*").alias("documents"))
+    sizes = distinct.where(picked).groupBy("lang").agg(F.count("*").alias("documents"))
     common = (found.join(sizes, "lang").where(F.col("n") >= LEAST_SHARE * F.col("documents"))
               .select("lang", "gram").toPandas())
     members = {lang: np.sort(common.loc[common["lang"] == lang, "gram"].to_numpy(np.int32)).view(np.uint32)
