@@ -9,13 +9,14 @@ a longer prefix meets more sets by chance but demands more of them.
 1. A first prefix, of the least hashes, drops the sets that share too few of its shingles
    with any other set. Only a shingle's lowest and highest owner are kept for that, never
    a list of its owners.
-2. The others are ordered by frequency, the rarest shingles first, and each takes the number
-   of matches for which its prefix costs least: the rows that its shingles meet, and the
-   candidates that can reach that number among them.
-3. Each set is compared with one pivot for each shingle of its prefix. This joins large
-   groups of copies with as many comparisons as there are rows, not their square.
-4. Sets of different groups that share enough of their prefixes are compared. Sets of one
-   group no longer are, as a link between them would change nothing.
+2. The others are ordered by frequency, the rarest shingles first. Sets that share one of
+   their first ``spare + 1`` shingles are candidates. Before two are compared as a whole, their
+   prefixes must match; each set takes the number of matches for which these two steps should
+   cost its candidates least.
+3. Each set is a candidate for one pivot for each shingle. This joins large groups of copies
+   with as many comparisons as there are rows, not their square.
+4. Then come all candidates of different groups. Sets of one group are no longer compared, as
+   a link between them would change nothing.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ from claimscope.sources.tables import read_table
 
 #: Matches that the first prefix demands, in percent of the set.
 FIRST_MATCHES_PERCENT = 5
-#: Cost of comparing two whole sets, in rows of the prefix join.
-COMPARISON_COST = 20
 
 SIGNATURE_TYPE = "n_shingles long, set_id binary, prefix array<long>, unmatched long"
 
@@ -71,24 +70,25 @@ def signatures(texts: pa.Array, percent: int) -> pa.Array:
          pa.array(unmatched, pa.int64())], names=["n_shingles", "set_id", "prefix", "unmatched"])
 
 
-def cheapest_matches(owners: np.ndarray, spare: int) -> int:
-    """Number of matches for which a prefix costs least.
+def cheapest_matches(owners: np.ndarray, spare: int, size: int) -> int:
+    """Number of matches for which a set of ``size`` costs its candidates least.
 
-    ``owners`` says how many sets have each shared shingle, rarest first; the prefix holds
-    the first ``spare + matches`` of them. At most one in ``matches`` of the rows that it
-    meets is a set with so many matches, and is compared.
+    ``owners`` says how many sets have each shared shingle, rarest first. Those that have one
+    of the first ``spare + 1`` are candidates and read the prefix. Of the sets met in the whole
+    prefix, at most one in ``matches`` has so many of its shingles, and reads the whole set.
     """
-    rows = np.cumsum(owners)[spare:]
-    return 1 + int(np.argmin(rows * (1 + COMPARISON_COST / np.arange(1, len(rows) + 1))))
+    met = np.cumsum(owners)[spare:]
+    matches = np.arange(1, len(met) + 1)
+    return int(matches[np.argmin(met[0] * (spare + matches) + met / matches * size)])
 
 
-def adaptive_prefixes(shared: pa.Array, spare: pa.Array) -> pa.Array:
+def adaptive_prefixes(shared: pa.Array, spare: pa.Array, size: pa.Array) -> pa.Array:
     """Number of matches and prefix of each set, from its ``shared`` shingles (owners, shingle)."""
     cuts = shared.offsets.to_numpy()
     owners, shingles = (v.to_numpy() for v in shared.values.flatten())
     matches, prefixes = [], []
-    for begin, end, own in zip(cuts[:-1], cuts[1:], spare.to_pylist()):
-        matches.append(cheapest_matches(owners[begin:end], own))
+    for begin, end, own, whole in zip(cuts[:-1], cuts[1:], spare.to_pylist(), size.to_pylist()):
+        matches.append(cheapest_matches(owners[begin:end], own, whole))
         prefixes.append(shingles[begin:begin + own + matches[-1]])
     return pa.StructArray.from_arrays(
         [pa.array(matches, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], names=["matches", "prefix"])
@@ -117,16 +117,20 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``node``, number of ``matches`` and ``prefix`` of the sets that others share enough of."""
+    """``node``, ``size``, ``spare``, number of ``matches`` and ``prefix`` of the sets that share enough.
+
+    Of the shingles that a linked set may lack, those that no other set has come first. They are
+    left out of the prefix, and ``spare`` counts the others.
+    """
     owned = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = owned.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
     listed = owned.join(shared, "shingle").groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("shared"))
-    needed = F.ceil(percent * F.col("size") / 100)
+    spare = F.size("shared") - F.ceil(percent * F.col("size") / 100)
     choose = F.arrow_udf(adaptive_prefixes, "matches long, prefix array<long>")
-    # Of the shingles that a linked set may lack, those of this set alone come first.
-    return (listed.where(F.size("shared") >= needed)
-            .select("node", choose("shared", F.size("shared") - needed).alias("p")).select("node", "p.*"))
+    return (listed.withColumn("left", F.size("shared")).withColumn("spare", spare).where("spare >= 0")
+            .select("node", "size", "left", "spare", choose("shared", "spare", "size").alias("p"))
+            .select("node", "size", "left", "spare", "p.*"))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
@@ -136,10 +140,12 @@ def _with_both(pairs: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes match and whose whole sets are similar enough."""
+    matching = (_with_both(pairs, prefixes, "matches", "prefix")
+                .where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= F.least("a_matches", "b_matches")).select("a", "b"))
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (_with_both(pairs, sets, "shingles").withColumn("shared", shared)
+    return (_with_both(matching, sets, "shingles").withColumn("shared", shared)
             .where(100 * F.col("shared") >= percent * (F.size("a_shingles") + F.size("b_shingles") - F.col("shared")))
             .select("a", "b"))
 
@@ -148,32 +154,39 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _pairs_with_pivots(prefixes: DataFrame) -> DataFrame:
-    """Each set with the pivots of its prefix's shingles, if their prefixes match."""
-    rows = prefixes.select("node", F.explode("prefix").alias("shingle"))
-    pivots = rows.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
-    pairs = rows.join(pivots, "shingle").where("node <> pivot").select(*_ordered("node", "pivot")).distinct()
-    common = F.size(F.array_intersect("a_prefix", "b_prefix"))
-    return (_with_both(pairs, prefixes, "matches", "prefix")
-            .where(common >= F.least("a_matches", "b_matches")).select("a", "b"))
+def _first_shingles(prefixes: DataFrame) -> DataFrame:
+    """The shingles among which two linked sets have their first common one.
+
+    ``onward`` counts the set's shared shingles from there to the end of its order.
+    """
+    first = F.slice("prefix", F.lit(1), (F.col("spare") + 1).cast("int"))
+    return (prefixes.select("node", "size", "left", F.posexplode(first).alias("place", "shingle"))
+            .select("node", "size", "shingle", (F.col("left") - F.col("place")).alias("onward")))
+
+
+def _pairs_with_pivots(first: DataFrame) -> DataFrame:
+    """Each set with the pivots of its first shingles."""
+    pivots = first.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
+    return first.join(pivots, "shingle").where("node <> pivot").select(*_ordered("node", "pivot")).distinct()
 
 
-def _pairs_between_groups(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets of different groups (node, root) whose prefixes match.
+def _pairs_between_groups(first: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Candidates of different groups (node, root).
 
     Of the sets with a shingle in common, those outside one group are paired with the
-    others, so a large group is never paired with itself.
+    others, so a large group is never paired with itself. If the shingle is the first that
+    two linked sets share, all they share comes from there on.
     """
-    rows = (prefixes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .select("node", "root", "matches", F.explode("prefix").alias("shingle")))
+    rows = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rows.groupBy("shingle").agg(
         F.min(F.struct(F.xxhash64("shingle", "node"), "root"))["root"].alias("main"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle", "main")
     rows = written(rows.join(split, "shingle"), "similarity-between-groups")
-    outside = rows.where("root <> main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "matches")))
-    met = (rows.join(outside, "shingle").where("root <> other_root and (root = main or node > other_node)")
-           .select(*_ordered("node", "other_node"), F.least("matches", "other_matches").alias("matches")))
-    return met.groupBy("a", "b", "matches").count().where("count >= matches").select("a", "b")
+    outside = rows.where("root <> main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "onward")))
+    needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
+    return (rows.join(outside, "shingle").where(needed <= F.least("onward", "other_onward"))
+            .where("root <> other_root and (root = main or node > other_node)")
+            .select(*_ordered("node", "other_node")).distinct())
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -193,9 +206,10 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = written(_whole_sets(docs, promising), "similarity-sets")
     prefixes = written(_prefixes(sets, percent), "similarity-prefixes")
 
-    links = written(_linked(_pairs_with_pivots(prefixes), sets, percent), "similarity-links")
+    first = written(_first_shingles(prefixes), "similarity-first-shingles")
+    links = written(_linked(_pairs_with_pivots(first), prefixes, sets, percent), "similarity-links")
     roots = connected_components(links).select("node", "root")
-    more = _linked(_pairs_between_groups(prefixes, roots), sets, percent)
+    more = _linked(_pairs_between_groups(first, roots, percent), prefixes, sets, percent)
     roots = connected_components(links.union(more))
 
     labels = (nodes.join(roots, "node", "left")

@@ -3,6 +3,7 @@
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
 from claimscope.llm import similarity_join
@@ -56,6 +57,6 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
 
 def test_matches_grow_while_that_saves_comparisons():
     choose = similarity_join.cheapest_matches
-    assert choose(similarity_join.np.array([2] * 5), 4) == 1
-    assert choose(similarity_join.np.array([50] * 40), 10) > 5
-    assert choose(similarity_join.np.array([2] * 6 + [5000] * 40), 5) == 1
+    assert choose(np.array([2] * 5), 4, 5) == 1
+    assert choose(np.array([50] * 400), 10, 400) > 5
+    assert choose(np.array([2] * 6 + [50_000] * 40), 5, 46) == 1
