@@ -157,16 +157,23 @@ def _ordered(a: str, b: str) -> list[Column]:
 def _first_shingles(prefixes: DataFrame) -> DataFrame:
     """The shingles among which two linked sets have their first common one.
 
-    ``onward`` counts the set's shared shingles from there to the end of its order.
+    ``onward`` counts the set's shared shingles from there to the end of its order, ``alone``
+    those that no other set has.
     """
     first = F.slice("prefix", F.lit(1), (F.col("spare") + 1).cast("int"))
     return (prefixes.select("node", "size", "left", F.posexplode(first).alias("place", "shingle"))
-            .select("node", "size", "shingle", (F.col("left") - F.col("place")).alias("onward")))
+            .select("node", "size", "shingle", (F.col("left") - F.col("place")).alias("onward"),
+                    (F.col("size") - F.col("left")).alias("alone")))
 
 
 def _pairs_with_pivots(first: DataFrame) -> DataFrame:
-    """Each set with the pivots of its first shingles."""
-    pivots = first.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("pivot"))
+    """Each set with the pivots of its first shingles.
+
+    The pivot has the smallest share of shingles of its own. Among changed copies of a text
+    that is the one changed least, to which most others are similar.
+    """
+    own = F.struct((F.col("alone") / F.col("size")).alias("share"), F.xxhash64("node"), "node")
+    pivots = first.groupBy("shingle").agg(F.min(own)["node"].alias("pivot"))
     return first.join(pivots, "shingle").where("node <> pivot").select(*_ordered("node", "pivot")).distinct()
 
 
