@@ -142,7 +142,8 @@ def build_batch_alerts(vehicles: DataFrame, claim_lines: DataFrame, as_of: dt.da
     failing = (_failures(claim_lines).distinct().join(fleet, "vin").where(age.between(0, YEAR_DAYS - 1))
                .select("vin", "component_code", "build_month").distinct()
                .groupBy("component_code", "build_month").agg(F.count("*").alias("failures")))
-    built = fleet.groupBy("build_month").agg(F.count("*").alias("vehicles"))
+    checkpoint_root(vehicles.sparkSession)
+    built = fleet.groupBy("build_month").agg(F.count("*").alias("vehicles")).checkpoint()
     everyone = built.agg(F.sum("vehicles").alias("all_vehicles"))
     component = Window.partitionBy("component_code")
     expected = F.col("vehicles") * F.sum("failures").over(component) / F.col("all_vehicles")
@@ -196,9 +197,9 @@ def dealer_cost_index(claim_lines: DataFrame) -> DataFrame:
                            ["dealer_code", "claim_id", "component_code", "cost"])
     repairs = (lines.groupBy("dealer_code", "claim_id", "component_code").agg(F.sum("cost").alias("cost"))
                .groupBy("dealer_code", "component_code").agg(F.count("*").alias("repairs"), F.sum("cost").alias("cost")))
-    average = repairs.groupBy("component_code").agg(
-        (F.sum("cost").cast("double") / F.sum("repairs")).alias("average"))
-    return (repairs.join(average, "component_code").groupBy("dealer_code")
+    everywhere = Window.partitionBy("component_code")
+    average = F.sum("cost").over(everywhere).cast("double") / F.sum("repairs").over(everywhere)
+    return (repairs.withColumn("average", average).groupBy("dealer_code")
             .agg(F.sum("repairs").alias("repairs"), F.sum("cost").cast(MONEY).alias("actual_cost"),
                  F.sum(F.col("repairs") * F.col("average")).alias("expected_cost"))
             .withColumn("cost_index", _ratio(F.col("actual_cost"), F.col("expected_cost"))))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_month_diff
+from ..session import checkpoint_root
 from ..sources.tables import Tables
 
 LATE_AFTER_DAYS = 30
@@ -202,10 +203,12 @@ def dealer_repeat_rate(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_
     Repairs are counted from their "repeat" role rows (one per repair) and
     repeated repairs from the distinct priors of the pairs. Counts per
     dealer combine map-side, so a dealer with a large share of all repairs
-    is pre-aggregated in every task before the shuffle.
+    is pre-aggregated in every task before the shuffle. The repairs are
+    checkpointed, as the counts and both sides of the pairs read them.
     """
-    roles = _repair_roles(repair_spans(claim_lines, claim_types, with_dealer=True),
-                          within_days, ["dealer_code"])
+    checkpoint_root(claim_lines.sparkSession)
+    spans = repair_spans(claim_lines, claim_types, with_dealer=True).checkpoint()
+    roles = _repair_roles(spans, within_days, ["dealer_code"])
     repairs = (roles.where(F.col("role") == "repeat").groupBy("dealer_code")
                .agg(F.count(F.lit(1)).alias("repairs")))
     repeated = (_pairs_of(roles, within_days, ["dealer_code"])
@@ -256,10 +259,8 @@ def customer_name_variants(*tables: DataFrame) -> DataFrame:
         spellings = counted if spellings is None else spellings.unionByName(counted)
     per_spelling = (spellings.groupBy("customer").agg(F.sum("rows").cast("bigint").alias("rows"))
                     .withColumn("normalized_name", normalized_name(F.col("customer"))))
-    variants = (per_spelling.groupBy("normalized_name")
-                .agg(F.count(F.lit(1)).alias("_spellings"))
-                .where(F.col("_spellings") >= 2).select("normalized_name"))
-    return (per_spelling.join(variants, "normalized_name", "left_semi")
+    n_spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized_name"))
+    return (per_spelling.withColumn("_spellings", n_spellings).where(F.col("_spellings") >= 2)
             .select("normalized_name", "customer", "rows"))
 
 
@@ -289,11 +290,11 @@ def customer_cost_trend(claim_lines: DataFrame) -> DataFrame:
         ["customer", "paid_date", "cost"])
     yearly = (lines.groupBy("customer", F.year("paid_date").alias("paid_year"))
               .agg(_money_sum("cost").alias("cost")))
-    prior = yearly.select("customer", (F.col("paid_year") + 1).alias("paid_year"),
-                          F.col("cost").alias("prior_cost"))
-    return (yearly.join(prior, ["customer", "paid_year"], "left")
-            .select("customer", F.col("paid_year").cast("int").alias("paid_year"), "cost",
-                    F.coalesce("prior_cost", F.lit(0)).cast(MONEY).alias("prior_cost"))
+    years = Window.partitionBy("customer").orderBy("paid_year")
+    adjoins = F.lag("paid_year").over(years) == F.col("paid_year") - 1
+    prior = F.when(adjoins, F.lag("cost").over(years))
+    return (yearly.select("customer", F.col("paid_year").cast("int").alias("paid_year"), "cost",
+                          F.coalesce(prior, F.lit(0)).cast(MONEY).alias("prior_cost"))
             .withColumn("change", (F.col("cost") - F.col("prior_cost")).cast(MONEY)))
 
 

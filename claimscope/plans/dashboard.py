@@ -145,8 +145,8 @@ def failure_profiles(claims: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     One row per profile and bucket; rows with a null key are left out. The
     claims are read once: each claim becomes one row per profile it has a
-    bucket in, and a single aggregate computes both measures, keeping the
-    distinct claim count for the odometer profile and the cost for the others.
+    bucket in. Only the odometer profile keeps the claim id, to count it once,
+    so the cost profiles are summed in every task before the shuffle.
     """
     keys = list(keys)
     isd, fd, bd = F.col("in_service_date"), F.col("failure_date"), F.col("build_date")
@@ -162,13 +162,14 @@ def failure_profiles(claims: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                entry("odometer", F.col("odometer"), F.year(isd))),
         F.when(fd.isNotNull() & isd.isNotNull(),
                entry("mis", calendar_month_diff(isd, fd), no_year)))
+    counted = F.when(F.col("_p.profile") == "odometer", F.col("claim_id"))
     rows = (claims.select(*keys, "claim_id", "total_cost",
                           F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_p"))
-            .select(*keys, "claim_id", "total_cost", "_p.profile", "_p.bucket",
+            .select(*keys, counted.alias("_claim"), "total_cost", "_p.profile", "_p.bucket",
                     "_p.in_service_year"))
-    grouped = (rows.groupBy(*keys, "profile", "bucket", "in_service_year")
-               .agg(F.sum("total_cost").alias("_cost"),
-                    F.count_distinct("claim_id").alias("_claims")))
+    bucket = [*keys, "profile", "bucket", "in_service_year"]
+    grouped = (rows.groupBy(*bucket, "_claim").agg(F.sum("total_cost").alias("_cost"))
+               .groupBy(*bucket).agg(F.sum("_cost").alias("_cost"), F.count("_claim").alias("_claims")))
     value = F.when(F.col("profile") == "odometer", F.col("_claims")).otherwise(F.col("_cost"))
     return grouped.select(*keys, "profile", "bucket", "in_service_year",
                           value.cast("decimal(38,2)").alias("value"))

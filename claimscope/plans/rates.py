@@ -588,6 +588,18 @@ class RatePlanInputs:
         self.forecasts = forecasts
         self.actuals = extracts.actuals_to_cutoff(t.claim_lines, repair_cutoff, paid_cutoff)
 
+    def checkpointed(self) -> RatePlanInputs:
+        """These inputs with those that grow with the data written once.
+
+        The cohorts, their components and their cost each need other columns of them, so
+        otherwise contracts and claim lines would be scanned for each.
+        """
+        checkpoint_root(self.tables.spark)
+        self.coverages = self.coverages.checkpoint()
+        self.forecasts = self.forecasts.checkpoint()
+        self.actuals = self.actuals.checkpoint()
+        return self
+
     def maturity(self, carry: Sequence[str] = ()) -> DataFrame:
         return coverage_maturity(self.coverages, self.cutoff, carry)
 
@@ -747,7 +759,7 @@ def package_components_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_component_grid_report(spark: SparkSession, base_dir: str,
                                  cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return RatePlanInputs(spark, base_dir, cutoff).grid()
+    return RatePlanInputs(spark, base_dir, cutoff).checkpointed().grid()
 
 
 def term_combinations_report(spark: SparkSession, base_dir: str,
@@ -809,17 +821,9 @@ def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
     """The whole accuracy job for the chosen plans (default: every plan whose lines agree).
 
     Coverages and forecasts are limited to the segments the plans price.
-    The inputs that grow with the data (coverages, forecasts, actual cost)
-    are checkpointed first: the report uses each in several branches whose
-    column needs differ, so without it the claim lines and contracts would
-    be scanned and rolled up once per branch. The report is checkpointed
-    once, exported as dated parts, and returned.
+    The report is checkpointed once, exported as dated parts, and returned.
     """
-    inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True)
-    checkpoint_root(spark)
-    inputs.coverages = inputs.coverages.checkpoint()
-    inputs.forecasts = inputs.forecasts.checkpoint()
-    inputs.actuals = inputs.actuals.checkpoint()
+    inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True).checkpointed()
     report = inputs.report().checkpoint()
     path = output_dir or run_folder(spark, "rate_plan_accuracy")
     rate_report_export(report, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)

@@ -234,21 +234,26 @@ def forecast_inputs(unit_forecasts: DataFrame) -> DataFrame:
                     "torque_class", "vocation", "deductible", "current_rate", "remaining_cost"))
 
 
-def actuals_to_cutoff(claim_lines: DataFrame, repair_cutoff, paid_cutoff,
-                      first_paid_year: int = 2014) -> DataFrame:
-    """Extended, non-replacement engine cost per unit, component and in-service date.
-
-    Lines repaired by ``repair_cutoff`` and paid from ``first_paid_year`` up to
-    ``paid_cutoff`` count; repeated lines count each time.
-    """
-    cond = _all(
+def lines_to_cutoff(claim_lines: DataFrame, repair_cutoff, paid_cutoff,
+                    first_paid_year: int = 2014) -> DataFrame:
+    """Extended, non-replacement engine lines repaired by ``repair_cutoff`` and paid from
+    ``first_paid_year`` up to ``paid_cutoff``."""
+    return claim_lines.where(_all(
         F.col("claim_type") == "EXTENDED",
         F.col("product_type") == "ENGINE",
         F.col("replacement_flag") == "N",
         F.col("paid_date") >= F.lit(dt.date(first_paid_year, 1, 1)),
         F.col("paid_date") <= F.lit(_as_date(paid_cutoff)),
         F.col("repair_date") <= F.lit(_as_date(repair_cutoff)),
-    )
-    return (claim_lines.where(cond)
+    ))
+
+
+def actuals_to_cutoff(claim_lines: DataFrame, repair_cutoff, paid_cutoff,
+                      first_paid_year: int = 2014) -> DataFrame:
+    """Cost per unit, component and in-service date of :func:`lines_to_cutoff`.
+
+    Repeated lines count each time.
+    """
+    return (lines_to_cutoff(claim_lines, repair_cutoff, paid_cutoff, first_paid_year)
             .groupBy("vin", "component_code", "in_service_date")
             .agg(F.sum("cost").alias("actual_cost")))

@@ -5,17 +5,18 @@ import inspect
 
 import pytest
 
-from claimscope.plans import claims, dashboard, dashboard_job, maintenance, rates
+from claimscope.plans import actuarial, claims, dashboard, dashboard_job, maintenance, rate_review, rates
 
 from .helpers import data_dir
 
 # Reports that write files when called; their plans are covered by the readers they call.
 WRITERS = {"maintenance_costs_report", "rate_report_export_report", "rate_plan_accuracy_report",
-           "chassis_dashboard_report", "engine_dashboard_report", "panel_layout_report"}
+           "chassis_dashboard_report", "engine_dashboard_report", "panel_layout_report",
+           "build_batch_alerts_report"}
 # Reports that fail by design on the standard tables (a plan with conflicting lines).
 FAILING = {"plan_metadata_report"}
 
-REPORTS = [(name, f) for mod in (claims, dashboard, dashboard_job, maintenance, rates)
+REPORTS = [(name, f) for mod in (actuarial, claims, dashboard, dashboard_job, maintenance, rate_review, rates)
            for name, f in inspect.getmembers(mod, inspect.isfunction)
            if name.endswith("_report") and f.__module__ == mod.__name__
            and name not in WRITERS | FAILING]
@@ -58,6 +59,21 @@ def test_plan_shape(spark, name, report):
             assert _bounded(n), f"{name}: unpartitioned window over unbounded input"
 
 
+def _scans(df, table):
+    """How often a plan reads the files of ``table``."""
+    nodes = _nodes(df._jdf.queryExecution().executedPlan())
+    files = [n.relation().location().inputFiles() for n in nodes if n.nodeName().startswith("Scan parquet")]
+    return sum(f"/{table}.parquet" in paths[0] for paths in files if len(paths))
+
+
+@pytest.mark.parametrize("report", [
+    claims.customer_cost_trend_report, claims.customer_name_variants_report, claims.dealer_repeat_rate_report,
+    actuarial.dealer_cost_index_report, rates.cohort_component_grid_report, rate_review.cohort_accuracy_report])
+def test_growing_tables_are_read_once(spark, report):
+    df = report(spark, data_dir("sf0.001"))
+    assert {t: n for t in ("claim_lines", "contracts", "vehicles") if (n := _scans(df, t)) > 1} == {}
+
+
 def test_reports_are_enumerated():
     assert len(REPORTS) > 50
 
