@@ -4,12 +4,14 @@ Known kinds are assignments to names such as ``password``, cloud access keys and
 hexadecimal strings. For other long strings two character Markov models are compared: one
 learned from the secrets that the patterns find, one from ordinary identifiers. A string
 whose log-likelihood ratio favours random by far enough is a secret too. Everything runs as
-column expressions.
+column expressions, in time that follows the text's length even where it is one long string
+or holds thousands of secrets.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,35 +34,81 @@ TRAINING_DOCUMENTS = 2000
 #: Random must be so many times likelier than ordinary.
 LEAST_ODDS = 1e6
 CODES = 128
+#: Appending to an array copies it, so long arrays are built in blocks of this size.
+BLOCK = 256
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(numbers: Column) -> Column:
+    """Sum of an array of ints up to each of its elements."""
+    nothing = F.array().cast("array<int>")
+
+    def summed(values: Column, start: Column) -> Column:
+        add = lambda so_far, n: F.struct((so_far["total"] + n).alias("total"),
+                                         F.array_append(so_far["sums"], so_far["total"] + n).alias("sums"))
+        return F.aggregate(values, F.struct(start.alias("total"), nothing.alias("sums")), add)["sums"]
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, n: total + n))
+        before = F.array_prepend(summed(totals, F.lit(0)), 0)
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), summed))
+
+    def in_blocks(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))
+        return with_value(F.transform(firsts, lambda i: F.slice(values, i, F.lit(BLOCK))), joined)
+
+    return with_value(numbers, lambda values: F.when(F.size(values) > 0, in_blocks(values)).otherwise(nothing))
+
+
+SPANS_TYPE = "array<struct<start:int,kind:int,end:int,string:string>>"
 
 
 def spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Start, kind number and end, in code points, of the matches whose group is long enough.
+    """Start, kind number, end (in code points) and string of the matches whose group is long enough.
 
     Matches and the text between them alternate, so their lengths add up to positions.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
-                          F.transform(found, F.length).alias("size"),
-                          F.transform(value, F.length).alias("value"))
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    gaps = F.transform(F.split(text, pattern), F.length)
+
+    def placed(matches: Column) -> Column:
+        sizes = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, m: gap + F.length(m["found"]))
+        every = F.zip_with(running_totals(sizes), matches, lambda end, m: F.struct(
+            (end - F.length(m["found"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), m["found"].alias("string"),
+            (F.length(m["value"]) >= least).alias("counts")))
+        return F.transform(F.filter(every, lambda s: s["counts"]), lambda s: F.struct(*(
+            s[c].alias(c) for c in ("start", "kind", "end", "string"))))
+
+    matches = F.arrays_zip(found.alias("found"), value.alias("value"))
+    return F.when(text.rlike(pattern), with_value(matches, placed)).otherwise(F.array().cast(SPANS_TYPE))
 
-    def step(so_far: Column, piece: Column) -> Column:
-        begin = so_far["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["value"] >= least, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(empty)
+def touched(span: Column, others: Column) -> Column:
+    """Whether ``span`` overlaps one of ``others``, which follow each other without overlap.
+
+    Halves the range in which the last one that starts before the span's end must lie.
+    """
+    def halved(limits: Column, _: Column) -> Column:
+        middle = F.shiftright(limits["low"] + limits["high"] + 1, 1)
+        before = F.get(others, middle - 1)["start"] < span["end"]
+        return F.struct(F.when(before, middle).otherwise(limits["low"]).alias("low"),
+                        F.when(before, limits["high"]).otherwise(F.greatest(middle - 1, limits["low"])).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(others) + 1.0)).cast("int"))
+    started = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(others).alias("high")), halved)["low"]
+    return F.when(F.size(others) > 0, F.coalesce(F.get(others, started - 1)["end"] > span["start"], F.lit(False))).otherwise(False)
 
 
 def transitions(strings: DataFrame) -> DataFrame:
     """How often each character follows each other in ``strings`` (label, string)."""
-    at = F.when(F.length("string") > 1, F.sequence(F.lit(1), F.length("string") - 1))
-    pairs = strings.select("label", F.explode(F.transform(at, lambda i: F.substring("string", i, F.lit(2)))).alias("pair"))
+    letters = lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: F.concat(a, b))
+    pairs = strings.where(F.length("string") > 1).select(
+        "label", F.explode(with_value(F.split("string", ""), letters)).alias("pair"))
     return pairs.groupBy("label", "pair").agg(F.count("*").alias("n"))
 
 
@@ -80,38 +128,40 @@ def log_ratios(counts: DataFrame) -> list[float]:
 
 def random_score(string: Column, ratios: Column) -> Column:
     """Log-likelihood ratio of a string of ASCII characters."""
-    code = lambda i: F.ascii(F.substring(string, i, F.lit(1)))
-    return F.aggregate(F.sequence(F.lit(2), F.length(string)), F.lit(0.0),
-                       lambda total, i: total + F.get(ratios, code(i - 1) * CODES + code(i)))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("last"))
+    add = lambda so_far, code: F.struct(
+        (so_far["total"] + F.coalesce(F.get(ratios, so_far["last"] * CODES + code), F.lit(0.0))).alias("total"), code.alias("last"))
+    return F.aggregate(F.transform(F.split(string, ""), F.ascii), start, add)["total"]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` spans of the known kinds and ``secrets``, all spans, for each row.
 
     Spans are structs of start, kind number and end by start, then kind. A null text has
-    none. Strings that touch a span of a known kind aren't judged by the models.
+    none. Strings that touch a span of a known kind aren't judged by the models. Other columns
+    are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = F.array_sort(F.concat(*(spans(F.col("text"), i, *kind[1:]) for i, kind in enumerate(KINDS))))
+    kinds = [spans(F.col("text"), i, *kind[1:]) for i, kind in enumerate(KINDS)]
     others = spans(F.col("text"), len(KINDS), CANDIDATE, 0, 20)
-    apart = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    cut = lambda column: F.transform(column, lambda s: F.struct(
-        s.alias("span"), F.substring("text", s["start"] + 1, s["end"] - s["start"]).alias("string")))
-    known = written(docs.select("doc_id", text.alias("text")).withColumn("base", base).withColumn("others", others)
-                    .select("doc_id", "base", cut("base").alias("found"),
-                            F.when(F.size("others") > 0, cut(apart)).alias("others")), "secret-spans")
-
-    random = known.select(F.lit("random").alias("label"), F.explode("found.string").alias("string"))
+    names = [f"of_{kind[0]}" for kind in KINDS]
+    apart = F.filter("others", lambda o: ~(touched(o, F.col(names[0])) | touched(o, F.col(names[1])) | touched(o, F.col(names[2]))))
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = written(found.select("doc_id", *(k.alias(n) for k, n in zip(kinds, names)), others.alias("others"))
+                    .select("doc_id", F.array_sort(F.concat(*names)).alias("base"), apart.alias("others")), "secret-spans")
+
+    random = known.select(F.lit("random").alias("label"), F.explode("base.string").alias("string"))
     value = F.regexp_extract("string", r"[A-Za-z0-9+/_.=-]+$", 0)
     share = F.least(F.lit(1.0), TRAINING_DOCUMENTS / F.greatest(F.lit(known.count()), F.lit(1)))
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    ordinary = docs.where(picked).select(F.lit("ordinary").alias("label"),
-                                         F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("string"))
+    rest = F.regexp_replace("text", "|".join(kind[1] for kind in reversed(KINDS)), " ")
+    ordinary = found.where(picked).select(F.lit("ordinary").alias("label"),
+                                          F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("string"))
     ratios = log_ratios(transitions(random.withColumn("string", value).union(ordinary)))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     likely = F.filter("others", lambda o: random_score(o["string"], table) > math.log(LEAST_ODDS))
-    more = F.coalesce(F.transform(likely, lambda o: o["span"]), F.slice("base", 1, 0))
-    return known.select("doc_id", "base", F.array_sort(F.concat("base", more)).alias("secrets"))
+    place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+    return known.select("doc_id", F.transform("base", place).alias("base"),
+                        F.array_sort(F.transform(F.concat("base", likely), place)).alias("secrets"))
 
 
 def written_out(found: Column) -> Column:
