@@ -3,9 +3,10 @@
 A word goes if it lies in a window of ``min_words`` words that occurred before: by
 ``doc_id``, then by place, within one document too. Few of the windows become rows. Each
 is marked by its least hash of a shorter run of words (winnowing), and neighbouring windows
-with the same mark form a span. Equal spans hold equal windows, so every occurrence of a
-span but the first goes whole. Only where different spans share a mark, as at the ends of
-a passage, are their windows compared one by one.
+with the same mark form a span. Equal windows have equal marks, so spans whose mark occurs
+once, which most do, are dropped first. Equal spans hold equal windows, so every occurrence
+of a span but the first goes whole. Only where different spans share a mark, as at the ends
+of a passage, are their windows compared one by one.
 """
 
 from __future__ import annotations
@@ -154,6 +155,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     texts = docs.where("text is not null").select(key.alias("doc"), "text")
     split = F.arrow_udf(lambda text: window_spans(text, min_words), SPANS_TYPE)
     spans = written(texts.select("doc", split("text").alias("spans")).select("doc", F.inline("spans")), "text-spans")
+    repeated = spans.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1").select("mark")
+    spans = written(spans.join(repeated, "mark"), "repeated-spans")
 
     distinct = written(_firsts(spans, "span", "mark", "n"), "distinct-spans")
     shared = distinct.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1").select("mark")
@@ -168,12 +171,12 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
             .union(_later(windows, _firsts(windows, "window"), "window", F.lit(min_words)))
             .groupBy("doc").agg(F.flatten(F.collect_list("passages")).alias("_gone")))
     cut = F.arrow_udf(without_words, "text string, dropped int")
-    repeated = F.col("_gone").isNotNull()
+    has_gone = F.col("_gone").isNotNull()
     return (docs.drop("dropped_words").withColumn("_doc", key)
             .join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn("_cut", cut(F.when(repeated, F.col("text")), F.col("_gone")))
-            .withColumn("text", F.when(repeated, F.col("_cut.text")).otherwise(F.col("text")))
-            .withColumn("dropped_words", F.coalesce(F.when(repeated, F.col("_cut.dropped")), F.lit(0)))
+            .withColumn("_cut", cut(F.when(has_gone, F.col("text")), F.col("_gone")))
+            .withColumn("text", F.when(has_gone, F.col("_cut.text")).otherwise(F.col("text")))
+            .withColumn("dropped_words", F.coalesce(F.when(has_gone, F.col("_cut.dropped")), F.lit(0)))
             .drop("_doc", "_gone", "_cut"))
 
 
