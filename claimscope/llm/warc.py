@@ -70,19 +70,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
 def _candidates(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
     """What follows each record start (``value``), with its ``file`` and offset ``at``.
 
-    Together the pieces cover a file without gaps, so their lengths add up to offsets.
-    The window orders a file's pieces, whose number the file's size bounds; ``value`` only
-    takes part where it is used afterwards.
+    Together the pieces cover a file without gaps, so their lengths add up to offsets: inside
+    each input block by a window over its pieces, and from block to block by their totals.
     """
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("order"), F.octet_length("value").alias("bytes"))
+    size = F.col("bytes") + len(MAGIC)
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (pieces.groupBy("file", "block").agg(F.sum(size).alias("total"))
+              .select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("block_at")))
     pieces = pieces.transform(_described)
     if files is not None:
         pieces = pieces.join(files, "file", "left_semi")
-    before = Window.partitionBy("file").orderBy("block", "order").rowsBetween(Window.unboundedPreceding, -1)
-    at = F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(before), F.lit(0)) - len(MAGIC)
-    return pieces.withColumn("at", at).where("at >= 0").drop("block", "order")
+    before = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("block_at") + F.coalesce(F.sum(size).over(before), F.lit(0)) - len(MAGIC)
+    return (pieces.join(blocks, ["file", "block"]).withColumn("at", at).where("at >= 0")
+            .drop("block", "order", "block_at"))
 
 
 def _field(name: str) -> Column:
@@ -92,7 +96,8 @@ def _field(name: str) -> Column:
 
 def _described(pieces: DataFrame) -> DataFrame:
     """Header fields and payload digest of ``value``, read as one whole record."""
-    content = F.substring(F.col("value").cast("binary"), F.octet_length("header") + 5, F.col("length"))
+    most = F.least("length", F.lit(2**31 - 1)).cast("int")
+    content = F.substring(F.col("value").cast("binary"), F.octet_length("header") + 5, most)
     http = F.substring_index("block_text", END, 1)
     is_http = F.coalesce(F.lower(_field("Content-Type")).startswith("application/http"), F.lit(False))
     payload = F.when(is_http, F.substring(F.col("block_text").cast("binary"), F.octet_length(http) + 5,
@@ -101,7 +106,7 @@ def _described(pieces: DataFrame) -> DataFrame:
     revisit = F.col("record_type") == "revisit"
     return (pieces.withColumn("header", F.substring_index("value", END, 1))
             .withColumn("length", F.coalesce(F.expr("try_cast(regexp_extract(header, "
-                                                    "'(?im)^Content-Length:[ \\\\t]*([0-9]{1,9})', 1) as int)"), F.lit(0)))
+                                                    "'(?im)^Content-Length:[ \\\\t]*([0-9]{1,18})', 1) as long)"), F.lit(0)))
             .withColumn("block_text", content.cast("string"))
             .withColumn("record_type", _field("WARC-Type"))
             .withColumn("record_id", _field("WARC-Record-ID")).withColumn("refers_to", _field("WARC-Refers-To"))
@@ -156,6 +161,7 @@ def _entries(found: DataFrame) -> DataFrame:
             .union(reached.where("at = 0").select("file", "at", "at")))
 
 
+DAMAGED = "damaged"
 FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "payload_bytes", "payload_digest")
 
 
@@ -164,7 +170,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     length and SHA-1 of its payload.
 
     A revisit has the length and digest that it states for the payload it refers to.
-    Records whose payload contains a record start are put together from its pieces.
+    Records whose payload contains a record start are put together from its pieces. Where a
+    file's chain of records breaks off before its end, as after a wrong length, or its last
+    record is cut short, a row of type ``damaged`` has the place and, as ``payload_bytes``, how
+    many bytes from there on can't be trusted.
     """
     after = F.col("at") + len(MAGIC) + F.col("head_bytes") + F.col("length") + 2 * len(END)
     found = written(_with_runs(_candidates(spark, path).drop("value").withColumn("next", after)), "archive-candidates")
@@ -181,7 +190,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     joined = (pieces.join(wanted, ["file", "at"]).groupBy("file", F.col("record").alias("offset"))
               .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("pieces"))
               .select("file", "offset", F.array_join("pieces.value", MAGIC).alias("value")))
-    return whole.union(joined.transform(_described).select("file", "offset", *FIELDS))
+    joined = joined.transform(_described).select("file", "offset", *FIELDS)
+    return whole.union(joined).union(_damage(owned))
+
+
+def _damage(owned: DataFrame) -> DataFrame:
+    """A row for each file whose records don't lead to its end."""
+    end = F.max(F.col("at") + len(MAGIC) + F.col("bytes")).alias("end")
+    last = F.max(F.when(F.col("real"), F.struct("at", "next"))).alias("last")
+    next_ = F.coalesce("last.next", F.lit(0))
+    start = F.when(next_ < F.col("end"), next_).when(next_ > F.col("end") + 2 * len(END), F.col("last.at"))
+    nothing = [F.lit(None).cast("string").alias(c) for c in FIELDS[1:4]]
+    return (owned.groupBy("file").agg(end, last).withColumn("start", start).where("start is not null")
+            .select("file", F.col("start").alias("offset"), F.lit(DAMAGED).alias("record_type"), *nothing,
+                    (F.col("end") - F.col("start")).alias("payload_bytes"), F.lit(None).cast("string").alias("payload_digest")))
 
 
 def page_archive_report(spark: SparkSession, base_dir: str) -> DataFrame:

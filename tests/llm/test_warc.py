@@ -37,3 +37,43 @@ def test_records_in_payloads_never_count(spark, tmp_path):
            if r.record_type == "response"}
     assert got and all(hashlib.sha1(html[int(k[10:-1])].encode()).hexdigest() == v for k, v in got.items())
     assert warc.read_archives(spark, str(tmp_path / "archives")).count() == len(html)
+
+
+def record(i, payload, length=None):
+    """A made-up record; ``length`` states another length than the payload's."""
+    return (f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:{i}>\r\n"
+            f"Content-Length: {len(payload) if length is None else length}\r\n\r\n{payload}\r\n\r\n").encode()
+
+
+def test_damaged_archives_say_what_is_lost(spark, tmp_path):
+    whole = [record(i, "x" * 50 * i) for i in range(10)]
+    wrong = [*whole[:4], record(4, "y" * 100, 97), *whole[5:]]
+    long = [*whole[:9], record(9, "z" * 100, 5_000_000_000)]
+    for name, records in (("whole", whole), ("wrong", wrong), ("long", long), ("late", [b"junk", *whole])):
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    got = {name: [r for r in rows if r.file.endswith(f"/{name}.warc")] for name in ("whole", "wrong", "long", "late")}
+    lost = {name: [(r.offset, r.payload_bytes) for r in found if r.record_type == "damaged"] for name, found in got.items()}
+    assert {name: len(found) - len(lost[name]) for name, found in got.items()} == {"whole": 10, "wrong": 5, "long": 10, "late": 0}
+    breaks = len(b"".join(wrong[:5])) - 3
+    assert lost == {"whole": [], "wrong": [(breaks, len(b"".join(wrong)) - breaks)],
+                    "long": [(len(b"".join(long[:9])), len(long[9]))], "late": [(0, 4 + len(b"".join(whole)))]}
+
+
+def test_offsets_add_up_over_input_blocks(spark, tmp_path):
+    payloads = [f"{i}" * 200 + (FAKE if i % 5 == 0 else "") for i in range(300)]
+    (tmp_path / "a.warc").write_bytes(b"".join(record(i, p) for i, p in enumerate(payloads)))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        rows = warc.read_archives(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.record_id: r.payload_digest for r in rows} == {
+        f"<urn:page:{i}>": hashlib.sha1(p.encode()).hexdigest() for i, p in enumerate(payloads)}
+
+
+def test_no_pages(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert warc.page_archive_report(spark, str(tmp_path)).count() == 0
