@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_month_diff, null_sentinel
-from ..session import checkpoint_root, run_folder
+from ..sources.sinks import write_table
 from ..sources.tables import Tables
 from .claims import MONEY, distinct_lines
 
@@ -32,13 +32,6 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
 
 
-def _saved(df: DataFrame, path: str | None, label: str) -> DataFrame:
-    """``df`` written as Parquet, by default into a fresh folder, and read back."""
-    path = path or run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # ------------------------------------------------------------------ reserve
 
 def payment_triangle(claim_lines: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -142,8 +135,7 @@ def build_batch_alerts(vehicles: DataFrame, claim_lines: DataFrame, as_of: dt.da
     failing = (_failures(claim_lines).distinct().join(fleet, "vin").where(age.between(0, YEAR_DAYS - 1))
                .select("vin", "component_code", "build_month").distinct()
                .groupBy("component_code", "build_month").agg(F.count("*").alias("failures")))
-    checkpoint_root(vehicles.sparkSession)
-    built = fleet.groupBy("build_month").agg(F.count("*").alias("vehicles")).checkpoint()
+    built = write_table(fleet.groupBy("build_month").agg(F.count("*").alias("vehicles")), "vehicles_built")
     everyone = built.agg(F.sum("vehicles").alias("all_vehicles"))
     component = Window.partitionBy("component_code")
     expected = F.col("vehicles") * F.sum("failures").over(component) / F.col("all_vehicles")
@@ -210,9 +202,8 @@ def dealer_cost_index(claim_lines: DataFrame) -> DataFrame:
 def warranty_reserve_report(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
                             factors_path: str | None = None) -> DataFrame:
     """The whole reserve job; its table of development factors is written to ``factors_path``."""
-    checkpoint_root(spark)
-    triangle = payment_triangle(Tables(spark, base_dir).claim_lines, as_of).checkpoint()
-    factors = _saved(development_factors(triangle, as_of), factors_path, "development_factors")
+    triangle = write_table(payment_triangle(Tables(spark, base_dir).claim_lines, as_of), "payment_triangle")
+    factors = write_table(development_factors(triangle, as_of), "development_factors", factors_path)
     return warranty_reserve(triangle, factors, as_of)
 
 
@@ -225,7 +216,7 @@ def build_batch_alerts_report(spark: SparkSession, base_dir: str, as_of: dt.date
                               alerts_path: str | None = None) -> DataFrame:
     """The whole early-warning job; its rows are written to ``alerts_path`` and read back."""
     t = Tables(spark, base_dir)
-    return _saved(build_batch_alerts(t.vehicles, t.claim_lines, as_of), alerts_path, "build_batch_alerts")
+    return write_table(build_batch_alerts(t.vehicles, t.claim_lines, as_of), "build_batch_alerts", alerts_path)
 
 
 def package_loss_experience_report(spark: SparkSession, base_dir: str) -> DataFrame:

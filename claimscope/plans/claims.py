@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_month_diff
-from ..session import checkpoint_root
+from ..sources.sinks import write_table
 from ..sources.tables import Tables
 
 LATE_AFTER_DAYS = 30
@@ -204,10 +204,9 @@ def dealer_repeat_rate(claim_lines: DataFrame, within_days: int = REPEAT_WITHIN_
     repeated repairs from the distinct priors of the pairs. Counts per
     dealer combine map-side, so a dealer with a large share of all repairs
     is pre-aggregated in every task before the shuffle. The repairs are
-    checkpointed, as the counts and both sides of the pairs read them.
+    written once, as the counts and both sides of the pairs read them.
     """
-    checkpoint_root(claim_lines.sparkSession)
-    spans = repair_spans(claim_lines, claim_types, with_dealer=True).checkpoint()
+    spans = write_table(repair_spans(claim_lines, claim_types, with_dealer=True), "repairs")
     roles = _repair_roles(spans, within_days, ["dealer_code"])
     repairs = (roles.where(F.col("role") == "repeat").groupBy("dealer_code")
                .agg(F.count(F.lit(1)).alias("repairs")))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.dates import completed_months, month_year_label, reporting_cutoffs
 from ..operators.fill import group_fill
-from ..session import checkpoint_root, run_folder
+from ..session import run_folder
 from ..sources import extracts, sinks
 from ..sources.tables import Tables
 
@@ -516,6 +516,30 @@ def rates_by_year(rates: DataFrame) -> DataFrame:
                  .alias("years")))
 
 
+def rates_by_year_of_factors(gross: DataFrame, scaling: DataFrame, time_factors: DataFrame,
+                             mileage_factors: DataFrame) -> DataFrame:
+    """What :func:`rates_by_year` makes of :func:`component_rates`, without a row for each year.
+
+    A component's reference rates and the factors of a sold term are each listed by year first,
+    and multiplied year by year only where both meet.
+    """
+    _, _, net = _rating_factors(time_factors, mileage_factors)
+    reference = ["plan_id", "engine_model", *SEGMENT_KEY[:2], "reference_months"]
+    base = (gross.groupBy(*reference, "component_code", "emission_year")
+            .agg(*(F.sum(F.col(f"{s}_rate") * F.col(f"{s}_cpc") * F.col("share")).alias(s) for s in ("strategic", "real")))
+            .groupBy(*reference, "component_code")
+            .agg(F.array_sort(F.collect_list(F.struct("emission_year", "strategic", "real"))).alias("base")))
+    term = [*reference, SEGMENT_KEY[2], "months", "miles"]
+    scale = (scaling.join(net, [*_FACTOR_KEY, "months"], "left").groupBy(*term, "emission_year")
+             .agg(*(F.sum(F.col(f"scaling_{s}") * F.col("net_factor")).alias(s) for s in ("strategic", "real")))
+             .groupBy(*term).agg(F.map_from_entries(F.collect_list(
+                 F.struct("emission_year", F.struct("strategic", "real")))).alias("scale")))
+    priced = F.filter("base", lambda y: F.map_contains_key("scale", y["emission_year"]))
+    years = F.transform(priced, lambda y: F.struct(y["emission_year"].alias("emission_year"), *(
+        (y[s] * F.element_at("scale", y["emission_year"])[s]).alias(f"{s}_rate") for s in ("strategic", "real"))))
+    return base.join(scale, reference).select(*_RATE_KEY, years.alias("years")).where(F.size("years") > 0)
+
+
 def _nearest_rate(rate: str) -> Column:
     """The rate of the row's emission-year, else of the nearest earlier year that has one, else
     of the nearest later; 0 for a component that is planned but has no rate in any year."""
@@ -535,8 +559,12 @@ def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFr
     the nearest year that has one. Every grid row appears once per plan; its
     rates are null where the plan does not price the component.
     """
+    return _priced_cohorts(grid, rates_by_year(rates), planned_engines)
+
+
+def _priced_cohorts(grid: DataFrame, by_year: DataFrame, planned_engines: DataFrame) -> DataFrame:
     engines = planned_engines.select("plan_id", "engine_model").distinct()
-    priced = (grid.join(engines, "engine_model").join(rates_by_year(rates), list(_RATE_KEY), "left")
+    priced = (grid.join(engines, "engine_model").join(by_year, list(_RATE_KEY), "left")
               .withColumns({c: _nearest_rate(c) for c in ("strategic_rate", "real_rate")})
               .drop("years"))
     units = F.col("units").cast("double")
@@ -588,16 +616,15 @@ class RatePlanInputs:
         self.forecasts = forecasts
         self.actuals = extracts.actuals_to_cutoff(t.claim_lines, repair_cutoff, paid_cutoff)
 
-    def checkpointed(self) -> RatePlanInputs:
-        """These inputs with those that grow with the data written once.
+    def written(self) -> RatePlanInputs:
+        """These inputs, each written once.
 
-        The cohorts, their components and their cost each need other columns of them, so
-        otherwise contracts and claim lines would be scanned for each.
+        A report uses each of them in several branches that need other columns, so otherwise
+        contracts, claim lines and plan tables would be scanned and summed for every branch.
         """
-        checkpoint_root(self.tables.spark)
-        self.coverages = self.coverages.checkpoint()
-        self.forecasts = self.forecasts.checkpoint()
-        self.actuals = self.actuals.checkpoint()
+        for name in ("coverages", "forecasts", "actuals", "groups", "costs", "failure_rates", "cpc",
+                     "time_factors", "mileage_factors"):
+            setattr(self, name, sinks.write_table(getattr(self, name), name))
         return self
 
     def maturity(self, carry: Sequence[str] = ()) -> DataFrame:
@@ -628,18 +655,21 @@ class RatePlanInputs:
     def gross(self) -> DataFrame:
         return gross_component_rate(self.shares(), self.failure_rates, self.cpc)
 
-    def scaling(self, grid: DataFrame | None = None) -> DataFrame:
-        grid = self.grid() if grid is None else grid
-        terms = term_combinations(grid, self.planned_engines())
-        return sold_term_scaling(self.time_factors, self.mileage_factors, terms)
+    def sold_terms(self) -> DataFrame:
+        """Sold terms of the planned engines, from the coverages that form cohorts."""
+        return term_combinations(_complete_key(self.forecast(), COHORT_KEY), self.planned_engines())
+
+    def scaling(self) -> DataFrame:
+        return sold_term_scaling(self.time_factors, self.mileage_factors, self.sold_terms())
 
-    def rates(self, grid: DataFrame | None = None) -> DataFrame:
-        return component_rates(self.gross(), self.scaling(grid), self.time_factors,
+    def rates(self) -> DataFrame:
+        return component_rates(self.gross(), self.scaling(), self.time_factors,
                                self.mileage_factors)
 
     def report(self) -> DataFrame:
-        grid = self.grid(segmented=True)
-        return planned_vs_actual(grid, self.rates(grid), self.planned_engines())
+        by_year = rates_by_year_of_factors(self.gross(), self.scaling(), self.time_factors,
+                                           self.mileage_factors)
+        return _priced_cohorts(self.grid(segmented=True), by_year, self.planned_engines())
 
 
 # ---------------------------------------------------- reports over tables
@@ -759,7 +789,7 @@ def package_components_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_component_grid_report(spark: SparkSession, base_dir: str,
                                  cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return RatePlanInputs(spark, base_dir, cutoff).checkpointed().grid()
+    return RatePlanInputs(spark, base_dir, cutoff).written().grid()
 
 
 def term_combinations_report(spark: SparkSession, base_dir: str,
@@ -789,7 +819,7 @@ def component_rates_report(spark: SparkSession, base_dir: str,
 
 def planned_vs_actual_report(spark: SparkSession, base_dir: str,
                              cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return RatePlanInputs(spark, base_dir, cutoff).report()
+    return RatePlanInputs(spark, base_dir, cutoff).written().report()
 
 
 REPORT_ORDER = ("plan_id", *COHORT_KEY, *SEGMENT_KEY, "component_code")
@@ -807,7 +837,7 @@ def rate_report_export_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
                               output_dir: str | None = None, run_date=None,
                               n_parts: int | None = None) -> DataFrame:
     """Export the report as dated parts and return the exported rows as read back."""
-    report = RatePlanInputs(spark, base_dir, cutoff).report()
+    report = RatePlanInputs(spark, base_dir, cutoff).written().report()
     path = output_dir or run_folder(spark, "rate_report")
     run_date = run_date or reporting_cutoffs(cutoff)[2]
     rate_report_export(report, path, run_date, n_parts)
@@ -821,10 +851,10 @@ def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
     """The whole accuracy job for the chosen plans (default: every plan whose lines agree).
 
     Coverages and forecasts are limited to the segments the plans price.
-    The report is checkpointed once, exported as dated parts, and returned.
+    The report is written once, exported as dated parts, and returned.
     """
-    inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True).checkpointed()
-    report = inputs.report().checkpoint()
+    inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True).written()
+    report = sinks.write_table(inputs.report(), "rate_report")
     path = output_dir or run_folder(spark, "rate_plan_accuracy")
     rate_report_export(report, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)
     return report

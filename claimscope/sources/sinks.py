@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_folder
 
 # Text comes back exactly: outer spaces and line breaks stay, quotes are doubled, and null
 # has a mark of its own, so that empty text stays empty.
@@ -27,6 +28,16 @@ CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N",
 ROWS_PER_FILE = 1_000_000
 
 
+def write_table(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """``df`` written as Parquet, by default into a fresh folder named after ``label``, and read back.
+
+    Cuts the lineage and, unlike a checkpoint, lets readers skip columns and know the table's size.
+    """
+    path = path or run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "errorifexists") -> str:
     """Write ``df`` as a headed CSV extract (one folder per ``partition_by`` value)."""

@@ -66,6 +66,17 @@ def test_rates_add_over_groups_and_come_from_the_nearest_year(spark):
     assert len(got) == len(cohorts)
 
 
+def test_rates_by_year_are_the_same_from_rates_and_from_their_factors(spark, sf001):
+    i = r.RatePlanInputs(spark, sf001).written()
+    gross, scaling = i.gross(), i.scaling()
+    want = r.rates_by_year(r.component_rates(gross, scaling, i.time_factors, i.mileage_factors))
+    got = r.rates_by_year_of_factors(gross, scaling, i.time_factors, i.mileage_factors)
+    rounded = [F.expr("transform(years, y -> struct(y.emission_year, round(y.strategic_rate, 6), round(y.real_rate, 6)))")]
+    key = [c for c in want.columns if c != "years"]
+    want, got = (df.select(*key, *rounded) for df in (want, got))
+    assert got.count() == want.count() > 1000 and got.exceptAll(want).isEmpty()
+
+
 def test_each_planning_group_keeps_its_own_share(spark):
     shares = spark.createDataFrame(
         [("P", "Y-2019", "c", "G", "E", 0.2), ("P", "Y-2019", "c", "G", "E", 0.1), ("P", "Y-2019", "c", "H", "E", 0.5),
