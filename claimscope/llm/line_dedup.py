@@ -155,7 +155,9 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     texts = docs.where("text is not null").select(key.alias("doc"), "text")
     split = F.arrow_udf(lambda text: window_spans(text, min_words), SPANS_TYPE)
     spans = written(texts.select("doc", split("text").alias("spans")).select("doc", F.inline("spans")), "text-spans")
-    repeated = spans.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1").select("mark")
+    # Written before the join, so that adaptive execution can split a common mark.
+    repeated = written(spans.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1").select("mark"),
+                       "repeated-marks")
     spans = written(spans.join(repeated, "mark"), "repeated-spans")
 
     distinct = written(_firsts(spans, "span", "mark", "n"), "distinct-spans")
