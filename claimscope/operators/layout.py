@@ -45,7 +45,7 @@ def row_positions(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str
     # A null group is a group of its own, so its keys match null-safely.
     cond = [F.col("_slice") == F.col("_o_slice")] + [
         F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in group_by]
-    return (numbered.join(F.broadcast(offsets), cond)
+    return (numbered.join(offsets, cond)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{c}" for c in group_by]))
 

@@ -281,3 +281,30 @@ SELECT n.portfolio, s.month_end, coalesce(c.total_cost, 0) AS total_cost,
 FROM names n CROSS JOIN spine s
 LEFT JOIN cost c ON c.portfolio = n.portfolio AND c.month_end = s.month_end
 """
+
+# Engine claims with the dealer's type in place of its code; rows then equal count once.
+_TYPED_ENGINE_CLAIMS = f"""
+SELECT DISTINCT * EXCLUDE (dealer_type_code),
+       CASE WHEN dealer_type_code IN ('DWC', 'DSDWC') THEN 'DWC' ELSE 'Dealer' END AS dealer_type
+FROM ({ENGINE_CLAIMS_SQL})
+"""
+
+ENGINE_CUSTOMER_SCORECARD_SQL = f"""
+WITH c AS (SELECT customer,
+                  coalesce(sum(total_cost) FILTER (WHERE paid_date BETWEEN DATE '2023-04-01' AND DATE '2023-06-30'), 0) AS total_cost,
+                  count(*) FILTER (WHERE paid_date BETWEEN DATE '2023-04-01' AND DATE '2023-06-30') AS claim_count
+           FROM ({_TYPED_ENGINE_CLAIMS}) WHERE customer IS NOT NULL GROUP BY customer)
+SELECT customer, total_cost, active_units, claim_count, coalesce(total_cost::DOUBLE / nullif(active_units, 0), 0) AS cpu,
+       coalesce(total_cost::DOUBLE / nullif(claim_count, 0), 0) AS cpc
+FROM c JOIN ({ENGINE_CUSTOMER_UNITS_SQL}) u USING (customer)
+"""
+
+ENGINE_DEALER_SCORECARD_SQL = f"""
+WITH t AS (SELECT * FROM ({_TYPED_ENGINE_CLAIMS}) WHERE dealer_name IS NOT NULL),
+c AS (SELECT dealer_name,
+             coalesce(sum(total_cost) FILTER (WHERE paid_date BETWEEN DATE '2023-04-01' AND DATE '2023-06-30'), 0) AS total_cost,
+             count(*) FILTER (WHERE paid_date BETWEEN DATE '2023-04-01' AND DATE '2023-06-30') AS claim_count
+      FROM t GROUP BY dealer_name)
+SELECT dealer_name, dealer_type, total_cost, claim_count, coalesce(total_cost::DOUBLE / nullif(claim_count, 0), 0) AS cpc
+FROM c JOIN (SELECT DISTINCT dealer_name, dealer_type FROM t) USING (dealer_name)
+"""

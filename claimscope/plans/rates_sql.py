@@ -231,3 +231,8 @@ LEFT JOIN ({COHORT_ACTUALS_SQL}) a
  AND a.months = s.months AND a.miles = s.miles AND a.package = s.package
  AND a.status = s.status AND a.component_code = pc.component_code
 """
+
+TERM_COMBINATIONS_SQL = f"""
+SELECT months, miles, count(*) AS "rows" FROM ({COVERAGE_FORECAST_SQL})
+WHERE engine_model IN (SELECT engine_model FROM ({PLAN_COMPONENT_COSTS_SQL})) GROUP BY ALL
+"""

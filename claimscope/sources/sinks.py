@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 
 # Text comes back exactly: outer spaces and line breaks stay, quotes are doubled, and null
-# has a mark of its own, so that empty text stays empty.
+# has a mark of its own, so that empty text stays empty. Text that starts with the mark's
+# backslash gets a second one.
 CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N",
               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file with line breaks inside values is read by one task, so files stay small.
 ROWS_PER_FILE = 1_000_000
 
 
+def _escaped(df: DataFrame, but: Sequence[str] = ()) -> DataFrame:
+    text = [c for c, kind in df.dtypes if kind == "string" and c not in but]
+    return df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in text})
+
+
 def write_table(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """``df`` written as Parquet, by default into a fresh folder named after ``label``, and read back.
 
@@ -41,7 +47,7 @@ def write_table(df: DataFrame, label: str, path: str | None = None) -> DataFrame
 def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "errorifexists") -> str:
     """Write ``df`` as a headed CSV extract (one folder per ``partition_by`` value)."""
-    writer = df.write.mode(mode).options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = _escaped(df, partition_by).write.mode(mode).options(**CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -50,7 +56,10 @@ def write_extract(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_extract(spark, path: str, schema) -> DataFrame:
     """Read an extract written by :func:`write_extract` with its original schema."""
-    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
+    back = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True).csv(path)
+    text = [c for c, kind in back.dtypes if kind == "string"]
+    return back.withColumns({c: F.when(F.startswith(c, F.lit("\\\\")), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c))
+                             for c in text})
 
 
 def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int | None,
@@ -65,7 +74,7 @@ def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts
     """
     run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     slices = [] if n_parts is None else [n_parts]
-    ordered = (df.repartitionByRange(*slices, *order_by)
+    ordered = (_escaped(df).repartitionByRange(*slices, *order_by)
                .sortWithinPartitions(*order_by)
                .withColumn("run_date", F.lit(run_date.isoformat())))
     ordered.write.mode(mode).options(**CSV_FORMAT).partitionBy("run_date").csv(path)

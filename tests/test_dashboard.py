@@ -23,6 +23,8 @@ CASES = [
     ("top_customers", d.top_customers_report, q.TOP_CUSTOMERS_SQL),
     ("engine_customer_units", d.engine_customer_units_report, q.ENGINE_CUSTOMER_UNITS_SQL),
     ("dealer_scorecard", d.dealer_scorecard_report, q.DEALER_SCORECARD_SQL),
+    ("engine_customer_scorecard", d.engine_customer_scorecard_report, q.ENGINE_CUSTOMER_SCORECARD_SQL),
+    ("engine_dealer_scorecard", d.engine_dealer_scorecard_report, q.ENGINE_DEALER_SCORECARD_SQL),
     ("component_change", d.component_change_report, q.COMPONENT_CHANGE_SQL),
     ("engine_part_change", d.engine_part_change_report, q.ENGINE_PART_CHANGE_SQL),
     ("failure_profiles", d.failure_profiles_report, q.FAILURE_PROFILES_SQL),

@@ -28,6 +28,7 @@ CASES = [
     ("unforecast_units", r.unforecast_units_report, q.UNFORECAST_UNITS_SQL),
     ("cohort_summary", r.cohort_summary_report, q.COHORT_SUMMARY_SQL),
     ("cohort_actuals", r.cohort_actuals_report, q.COHORT_ACTUALS_SQL),
+    ("term_combinations", r.term_combinations_report, q.TERM_COMBINATIONS_SQL),
     ("package_components", r.package_components_report, q.PACKAGE_COMPONENTS_SQL),
     ("cohort_component_grid", r.cohort_component_grid_report, q.COHORT_COMPONENT_GRID_SQL),
 ]

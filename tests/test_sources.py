@@ -28,7 +28,8 @@ def test_price_list_file_round_trip(spark, tmp_path, fmt):
 
 def test_extracts_keep_text_exactly(spark, tmp_path):
     from claimscope.sources import sinks
-    rows = [(1, "  Acme "), (2, ""), (3, None), (4, 'say "hi", then\nleave\\'), (5, "a,b"), (6, '"')]
+    rows = [(1, "  Acme "), (2, ""), (3, None), (4, 'say "hi", then\nleave\\'), (5, "a,b"), (6, '"'),
+            (7, "\\N"), (8, "\\"), (9, "\\\\N x")]
     df = spark.createDataFrame(rows, "id int, name string")
     path = sinks.write_extract(df, str(tmp_path / "plain"))
     assert sorted(map(tuple, sinks.read_extract(spark, path, df.schema).collect())) == rows
