@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.words import value_hashes
+from claimscope.llm.tables import unused_name
 from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -279,9 +280,9 @@ class Tokenizer:
             return pa.StructArray.from_arrays([ids, _joined(ids, lambda part: decoded(known, part))],
                                               names=["ids", "decoded"])
 
-        coded = F.arrow_udf(both, "ids binary, decoded string")(text_column)
-        return (texts.withColumn("_coded", coded).withColumn(ids_column, F.col("_coded.ids"))
-                .withColumn(decoded_column, F.col("_coded.decoded")).drop("_coded"))
+        coded = unused_name(texts, "coded")
+        return (texts.withColumn(coded, F.arrow_udf(both, "ids binary, decoded string")(text_column))
+                .withColumn(ids_column, F.col(f"{coded}.ids")).withColumn(decoded_column, F.col(f"{coded}.decoded")).drop(coded))
 
 
 def default_vocabulary() -> str:

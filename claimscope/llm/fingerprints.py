@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.llm.tables import unused_name
 from claimscope.llm.words import BLANK_PATTERN
 
 SHINGLE_WORDS = 5
@@ -30,17 +31,18 @@ def with_fingerprint(texts: DataFrame, text_column: str, name: str) -> DataFrame
     A text of fewer than five words is one shingle; null or without words it has an empty
     fingerprint. Equal texts have equal fingerprints.
     """
+    words_, shingles_ = unused_name(texts, "words"), unused_name(texts, "shingles")
     words = F.filter(F.split(F.coalesce(text_column, F.lit("")), BLANK_PATTERN), lambda w: w != "")
-    last = F.greatest(F.size("_words") - SHINGLE_WORDS + 1, F.least(F.size("_words"), F.lit(1)))
+    last = F.greatest(F.size(words_) - SHINGLE_WORDS + 1, F.least(F.size(words_), F.lit(1)))
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    shingles = F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, SHINGLE_WORDS)))
-    kept = F.filter("_shingles", lambda h: h < _BELOW)
-    smallest = F.slice(F.array_sort(F.array_distinct("_shingles")), 1, LEAST_HASHES)
+    shingles = F.transform(starts, lambda i: F.xxhash64(F.slice(words_, i, SHINGLE_WORDS)))
+    kept = F.filter(shingles_, lambda h: h < _BELOW)
+    smallest = F.slice(F.array_sort(F.array_distinct(shingles_)), 1, LEAST_HASHES)
     # Each step uses the one before twice, which keeps the optimizer from repeating it.
-    return (texts.withColumn("_words", words).withColumn("_shingles", shingles)
+    return (texts.withColumn(words_, words).withColumn(shingles_, shingles)
             .withColumn(name, F.when(F.size(F.array_distinct(kept)) < LEAST_HASHES, F.array_sort(F.array_distinct(
                 F.concat(kept, smallest)))).otherwise(F.array_sort(F.array_distinct(kept))))
-            .drop("_words", "_shingles"))
+            .drop(words_, shingles_))
 
 
 def merged(a: Column, b: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.words import IS_BLANK, LOWER, text_chunks
+from claimscope.llm.tables import unused_name
 from claimscope.sources.tables import read_table
 
 #: About so many documents of each language are learned from (a sample by hash of the text).
@@ -170,9 +171,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     labelled = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
                           & F.col("lang").isNotNull()).select("text", "lang")
     guess = predicted(learn(labelled), F.col("text"), docs.sparkSession)
-    return (docs.withColumn("held_out", held_out()).withColumn("_guess", guess)
-            .withColumn("lang_pred", F.col("_guess.lang_pred"))
-            .withColumn("score", F.col("_guess.score")).drop("_guess"))
+    both = unused_name(docs, "guess")
+    return (docs.withColumn("held_out", held_out()).withColumn(both, guess)
+            .withColumn("lang_pred", F.col(f"{both}.lang_pred"))
+            .withColumn("score", F.col(f"{both}.score")).drop(both))
 
 
 def language_report(spark: SparkSession, base_dir: str) -> DataFrame:

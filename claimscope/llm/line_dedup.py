@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.tables import written
+from claimscope.llm.tables import unused_name, written
 from claimscope.llm.words import span_hashes, text_chunks, value_hashes, word_bounds
 from claimscope.sources.tables import read_table
 
@@ -168,18 +168,19 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     windows = written(texts.join(unclear, "doc").select("doc", expand("text", "spans").alias("windows"))
                       .select("doc", F.inline("windows")), "text-windows")
 
+    doc_, gone_, cut_ = (unused_name(docs, name) for name in ("doc", "gone", "cut"))
     # Grouped before the union, as adaptive execution splits a common key of a lone join only.
     gone = (_later(spans, distinct, "span", F.col("n") + min_words - 1)
             .union(_later(windows, _firsts(windows, "window"), "window", F.lit(min_words)))
-            .groupBy("doc").agg(F.flatten(F.collect_list("passages")).alias("_gone")))
+            .groupBy("doc").agg(F.flatten(F.collect_list("passages")).alias(gone_)))
     cut = F.arrow_udf(without_words, "text string, dropped int")
-    has_gone = F.col("_gone").isNotNull()
-    return (docs.drop("dropped_words").withColumn("_doc", key)
-            .join(gone.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .withColumn("_cut", cut(F.when(has_gone, F.col("text")), F.col("_gone")))
-            .withColumn("text", F.when(has_gone, F.col("_cut.text")).otherwise(F.col("text")))
-            .withColumn("dropped_words", F.coalesce(F.when(has_gone, F.col("_cut.dropped")), F.lit(0)))
-            .drop("_doc", "_gone", "_cut"))
+    has_gone = F.col(gone_).isNotNull()
+    return (docs.drop("dropped_words").withColumn(doc_, key)
+            .join(gone.withColumnRenamed("doc", doc_), doc_, "left")
+            .withColumn(cut_, cut(F.when(has_gone, F.col("text")), F.col(gone_)))
+            .withColumn("text", F.when(has_gone, F.col(f"{cut_}.text")).otherwise(F.col("text")))
+            .withColumn("dropped_words", F.coalesce(F.when(has_gone, F.col(f"{cut_}.dropped")), F.lit(0)))
+            .drop(doc_, gone_, cut_))
 
 
 def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

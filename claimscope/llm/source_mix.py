@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.tables import written
+from claimscope.llm.tables import unused_name, written
 from claimscope.llm.words import WORD_PATTERN
 from claimscope.sources.tables import read_table
 
@@ -127,14 +127,16 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     Documents of which the mix takes nothing are left out. Rows that share a ``doc_id``
     are taken alike.
     """
-    takes = (mix_sources(docs, seed).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max(F.struct("taken", "size")).alias("_mix")))
-    whole, rest = F.floor(F.col("_mix.taken") / F.col("_mix.size")), F.col("_mix.taken") % F.col("_mix.size")
+    id_, mix, words = (unused_name(docs, name) for name in ("id", "mix", "words"))
+    takes = (mix_sources(docs, seed).groupBy(F.col("doc_id").alias(id_))
+             .agg(F.max(F.struct("taken", "size")).alias(mix)))
+    taken, size = F.col(f"{mix}.taken"), F.col(f"{mix}.size")
+    whole, rest = F.floor(taken / size), taken % size
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-    start = F.array_join(F.slice(pieces, 1, F.col("_words").cast("int")), "")
-    times = F.concat(F.array_repeat(F.col("_mix.size"), whole.cast("int")),
+    start = F.array_join(F.slice(pieces, 1, F.col(words).cast("int")), "")
+    times = F.concat(F.array_repeat(size, whole.cast("int")),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    return (docs.join(takes.where("_mix.taken > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_words", F.explode(times))
-            .withColumn("text", F.when(F.col("_words") < F.col("_mix.size"), start).otherwise(F.col("text")))
+    return (docs.join(takes.where(taken > 0), F.col("doc_id").eqNullSafe(F.col(id_)))
+            .withColumn(words, F.explode(times))
+            .withColumn("text", F.when(F.col(words) < size, start).otherwise(F.col("text")))
             .select(*docs.columns))
