@@ -226,7 +226,7 @@ def plan_rate_backtest_report(spark: SparkSession, base_dir: str, cutoff=rates.D
 
 def cohort_accuracy_report(spark: SparkSession, base_dir: str, cutoff=rates.DEFAULT_CUTOFF) -> DataFrame:
     t = Tables(spark, base_dir)
-    inputs = rates.RatePlanInputs(spark, base_dir, cutoff).written()
+    inputs = rates.RatePlanInputs(spark, base_dir, cutoff).written(*rates.COHORT_INPUTS)
     forecast = inputs.forecast()
     costs = rates.plan_component_costs(t.component_costs, t.rate_plans)
     return cohort_accuracy(

@@ -579,6 +579,10 @@ def _priced_cohorts(grid: DataFrame, by_year: DataFrame, planned_engines: DataFr
 
 # ---------------------------------------------------------------- assembly
 
+#: What cohorts and their cost are made of; these tables grow with the fleet.
+COHORT_INPUTS = ("coverages", "forecasts", "actuals")
+
+
 class RatePlanInputs:
     """The plan-branch and unit-branch inputs of one accuracy run."""
 
@@ -616,14 +620,14 @@ class RatePlanInputs:
         self.forecasts = forecasts
         self.actuals = extracts.actuals_to_cutoff(t.claim_lines, repair_cutoff, paid_cutoff)
 
-    def written(self) -> RatePlanInputs:
-        """These inputs, each written once.
+    def written(self, *names: str) -> RatePlanInputs:
+        """These inputs with the named ones, by default all, written once.
 
         A report uses each of them in several branches that need other columns, so otherwise
         contracts, claim lines and plan tables would be scanned and summed for every branch.
         """
-        for name in ("coverages", "forecasts", "actuals", "groups", "costs", "failure_rates", "cpc",
-                     "time_factors", "mileage_factors"):
+        for name in names or (*COHORT_INPUTS, "groups", "costs", "failure_rates", "cpc", "time_factors",
+                              "mileage_factors"):
             setattr(self, name, sinks.write_table(getattr(self, name), name))
         return self
 
@@ -789,7 +793,7 @@ def package_components_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_component_grid_report(spark: SparkSession, base_dir: str,
                                  cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return RatePlanInputs(spark, base_dir, cutoff).written().grid()
+    return RatePlanInputs(spark, base_dir, cutoff).written(*COHORT_INPUTS).grid()
 
 
 def term_combinations_report(spark: SparkSession, base_dir: str,
