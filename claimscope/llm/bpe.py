@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from unicodedata import normalize
 
 import numpy as np
@@ -26,8 +26,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.words import value_hashes
 from claimscope.llm.tables import unused_name
+from claimscope.llm.words import value_hashes
 from claimscope.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -221,12 +221,17 @@ def _column(kind: pa.DataType, data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(kind, len(sizes), buffers)
 
 
-def _joined(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """``convert`` applied to some rows at a time, which bounds the memory."""
+def _parts(column: pa.Array) -> Iterator[pa.Array]:
+    """Some rows of a column at a time, which bounds the memory."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     batch = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(column)]
-    return pa.concat_arrays([convert(column.slice(a, b - a)) for a, b in pairwise(cuts)])
+    return (column.slice(a, b - a) for a, b in pairwise(cuts))
+
+
+def _joined(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` applied to the parts of a column."""
+    return pa.concat_arrays([convert(part) for part in _parts(column)])
 
 
 def encoded(known: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -274,11 +279,12 @@ class Tokenizer:
         """Adds what ``encode`` and ``decode`` do, by one Python process for each task instead of two."""
         content = self.content
 
-        def both(column: pa.Array) -> pa.Array:
+        # Results leave part by part, so that a process never holds those of a whole column.
+        def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = vocabulary(content.value)
-            ids = _joined(column, lambda part: encoded(known, part))
-            return pa.StructArray.from_arrays([ids, _joined(ids, lambda part: decoded(known, part))],
-                                              names=["ids", "decoded"])
+            for part in chain.from_iterable(map(_parts, columns)):
+                ids = encoded(known, part)
+                yield pa.StructArray.from_arrays([ids, _joined(ids, lambda some: decoded(known, some))], names=["ids", "decoded"])
 
         coded = unused_name(texts, "coded")
         return (texts.withColumn(coded, F.arrow_udf(both, "ids binary, decoded string")(text_column))
