@@ -52,6 +52,8 @@ SEGMENT_KEY = ("torque_class", "vocation_category", "deductible")
 
 COHORT_KEY = ("engine_model", "emission_group", "in_service_year", "in_service_month", "months",
               "miles", "package", "status")
+COHORT_MEASURES = ("emission_year", "current_rate", "remaining_cost", "units", "avg_mis",
+                   "mature_share", "remaining_share", "paid_share")
 
 
 def _plans(df: DataFrame, plan_ids: Sequence[str] | None) -> DataFrame:
@@ -485,15 +487,36 @@ def package_components(forecasts: DataFrame, coverage_components: DataFrame) ->
             .select("package", "component_code", "component_name").distinct())
 
 
+def _with_costs(summary: DataFrame, actuals_by_cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cohorts with their actual cost by component in a map, ``costs``."""
+    costs = actuals_by_cohort.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct("component_code", "actual_cost"))).alias("costs"))
+    return summary.join(costs, list(keys), "left")
+
+
+def _by_package(components: DataFrame) -> DataFrame:
+    """The covered components of each package in a list, ``components``, ordered by code."""
+    return components.groupBy("package").agg(F.array_sort(F.collect_list(
+        F.struct("component_code", "component_name"))).alias("components"))
+
+
+def _component_rows(cohorts: DataFrame) -> DataFrame:
+    """A row for each of a cohort's ``components`` with its cost; one without component if none is covered."""
+    return (cohorts.select("*", F.inline_outer("components"))
+            .withColumn("actual_cost", F.try_element_at("costs", "component_code"))
+            .drop("components", "costs"))
+
+
 def cohort_component_grid(summary: DataFrame, components: DataFrame,
                           actuals_by_cohort: DataFrame,
                           keys: Sequence[str] = COHORT_KEY) -> DataFrame:
-    """Cohorts expanded to their package's covered components, with actual cost attached."""
-    grid = summary.join(components, "package", "left")
-    return (grid.join(actuals_by_cohort, [*keys, "component_code"], "left")
-            .select(*keys, "emission_year", "current_rate", "remaining_cost", "units",
-                    "avg_mis", "mature_share", "remaining_share", "paid_share", "component_code",
-                    "component_name", "actual_cost"))
+    """Cohorts expanded to their package's covered components, with actual cost attached.
+
+    A package covers hundreds of components, so cohorts are joined first and expanded last.
+    """
+    cohorts = _with_costs(summary, actuals_by_cohort, keys).join(_by_package(components), "package", "left")
+    return _component_rows(cohorts).select(*keys, *COHORT_MEASURES, "component_code", "component_name",
+                                           "actual_cost")
 
 
 def term_combinations(coverages: DataFrame, planned_engines: DataFrame) -> DataFrame:
@@ -504,6 +527,7 @@ def term_combinations(coverages: DataFrame, planned_engines: DataFrame) -> DataF
 
 
 _RATE_KEY = ("plan_id", "engine_model", *SEGMENT_KEY, "component_code", "months", "miles")
+SCENARIO_RATES = ("strategic_rate", "real_rate")
 
 
 def rates_by_year(rates: DataFrame) -> DataFrame:
@@ -540,13 +564,13 @@ def rates_by_year_of_factors(gross: DataFrame, scaling: DataFrame, time_factors:
     return base.join(scale, reference).select(*_RATE_KEY, years.alias("years")).where(F.size("years") > 0)
 
 
-def _nearest_rate(rate: str) -> Column:
+def _nearest_rate(years: Column, rate: str) -> Column:
     """The rate of the row's emission-year, else of the nearest earlier year that has one, else
     of the nearest later; 0 for a component that is planned but has no rate in any year."""
-    known = F.filter("years", lambda y: y[rate].isNotNull())
+    known = F.filter(years, lambda y: y[rate].isNotNull())
     upto = F.filter(known, lambda y: y["emission_year"] <= F.col("emission_year"))
     return F.coalesce(F.get(upto, F.size(upto) - 1)[rate], F.get(known, F.lit(0))[rate],
-                      F.when(F.col("years").isNotNull(), F.lit(0.0)))
+                      F.when(years.isNotNull(), F.lit(0.0))).alias(rate)
 
 
 def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFrame
@@ -559,14 +583,13 @@ def planned_vs_actual(grid: DataFrame, rates: DataFrame, planned_engines: DataFr
     the nearest year that has one. Every grid row appears once per plan; its
     rates are null where the plan does not price the component.
     """
-    return _priced_cohorts(grid, rates_by_year(rates), planned_engines)
+    engines = planned_engines.select("plan_id", "engine_model").distinct()
+    priced = (grid.join(engines, "engine_model").join(rates_by_year(rates), list(_RATE_KEY), "left")
+              .withColumns({c: _nearest_rate(F.col("years"), c) for c in SCENARIO_RATES}).drop("years"))
+    return _paid_and_remaining(priced)
 
 
-def _priced_cohorts(grid: DataFrame, by_year: DataFrame, planned_engines: DataFrame) -> DataFrame:
-    engines = planned_engines.select("plan_id", "engine_model").distinct()
-    priced = (grid.join(engines, "engine_model").join(by_year, list(_RATE_KEY), "left")
-              .withColumns({c: _nearest_rate(c) for c in ("strategic_rate", "real_rate")})
-              .drop("years"))
+def _paid_and_remaining(priced: DataFrame) -> DataFrame:
     units = F.col("units").cast("double")
     return (priced
             .withColumn("actual_cost", F.coalesce("actual_cost", F.lit(0).cast("decimal(38,2)")))
@@ -577,10 +600,44 @@ def _priced_cohorts(grid: DataFrame, by_year: DataFrame, planned_engines: DataFr
             .withColumn("remaining_real", F.col("real_rate") * F.col("remaining_share") * units))
 
 
+def priced_cohorts(cohorts: DataFrame, components: DataFrame, by_year: DataFrame,
+                   planned_engines: DataFrame) -> DataFrame:
+    """Cohorts of planned engines, once per plan, each with its ``components`` and their rates in a list.
+
+    ``components`` are those of each package and ``by_year`` their rates (:func:`rates_by_year`).
+    Cohorts that differ in in-service month and status only have the same rates and are priced
+    together. :func:`priced_components` makes the report's rows of the result, which is much
+    smaller than they are.
+    """
+    engines = planned_engines.select("plan_id", "engine_model").distinct()
+    term = [c for c in _RATE_KEY if c != "component_code"]
+    alike = [*term, "emission_year", "package"]
+    own = F.struct(*(c for c in cohorts.columns if c not in alike))
+    rates = by_year.groupBy(*term).agg(F.map_from_entries(F.collect_list(
+        F.struct("component_code", "years"))).alias("rates"))
+    sold = (cohorts.join(engines, "engine_model").groupBy(*alike).agg(F.collect_list(own).alias("cohorts"))
+            .join(rates, term, "left").join(_by_package(components), "package", "left"))
+    known = F.transform("components", lambda c: F.struct(
+        c["component_code"].alias("component_code"), c["component_name"].alias("component_name"),
+        F.try_element_at("rates", c["component_code"]).alias("years")))
+    priced = F.transform(known, lambda c: F.struct(
+        c["component_code"].alias("component_code"), c["component_name"].alias("component_name"),
+        *(_nearest_rate(c["years"], rate) for rate in SCENARIO_RATES)))
+    return (sold.select(*alike, "cohorts", priced.alias("components"))
+            .select(*alike, "components", F.inline("cohorts")))
+
+
+def priced_components(cohorts: DataFrame) -> DataFrame:
+    """The rows of :func:`planned_vs_actual` from :func:`priced_cohorts`, in the order of its rows."""
+    columns = dict.fromkeys((*_RATE_KEY, *COHORT_KEY, *COHORT_MEASURES, "component_name", "actual_cost",
+                             *SCENARIO_RATES))
+    return _paid_and_remaining(_component_rows(cohorts).select(*columns))
+
+
 # ---------------------------------------------------------------- assembly
 
-#: What cohorts and their cost are made of; these tables grow with the fleet.
-COHORT_INPUTS = ("coverages", "forecasts", "actuals")
+#: What cohorts and their cost are made of; all but the packages' components grow with the fleet.
+COHORT_INPUTS = ("coverages", "forecasts", "actuals", "components")
 
 
 class RatePlanInputs:
@@ -619,6 +676,7 @@ class RatePlanInputs:
         self.coverages = coverages
         self.forecasts = forecasts
         self.actuals = extracts.actuals_to_cutoff(t.claim_lines, repair_cutoff, paid_cutoff)
+        self.components = package_components(self.forecasts, t.coverage_components)
 
     def written(self, *names: str) -> RatePlanInputs:
         """These inputs with the named ones, by default all, written once.
@@ -629,6 +687,8 @@ class RatePlanInputs:
         for name in names or (*COHORT_INPUTS, "groups", "costs", "failure_rates", "cpc", "time_factors",
                               "mileage_factors"):
             setattr(self, name, sinks.write_table(getattr(self, name), name))
+            if name == "forecasts":
+                self.components = package_components(self.forecasts, self.tables.coverage_components)
         return self
 
     def maturity(self, carry: Sequence[str] = ()) -> DataFrame:
@@ -645,9 +705,7 @@ class RatePlanInputs:
         carry = SEGMENT_KEY if segmented else ()
         keys = (*COHORT_KEY, *carry)
         fc = self.forecast(carry)
-        return cohort_component_grid(cohort_summary(fc, self.actuals, keys=keys),
-                                     package_components(self.forecasts,
-                                                        self.tables.coverage_components),
+        return cohort_component_grid(cohort_summary(fc, self.actuals, keys=keys), self.components,
                                      cohort_actuals(fc, self.actuals, keys), keys)
 
     def planned_engines(self) -> DataFrame:
@@ -670,10 +728,18 @@ class RatePlanInputs:
         return component_rates(self.gross(), self.scaling(), self.time_factors,
                                self.mileage_factors)
 
-    def report(self) -> DataFrame:
+    def priced(self) -> DataFrame:
+        """The report by cohort, see :func:`priced_cohorts`."""
         by_year = rates_by_year_of_factors(self.gross(), self.scaling(), self.time_factors,
                                            self.mileage_factors)
-        return _priced_cohorts(self.grid(segmented=True), by_year, self.planned_engines())
+        keys = (*COHORT_KEY, *SEGMENT_KEY)
+        fc = self.forecast(SEGMENT_KEY)
+        cohorts = _with_costs(cohort_summary(fc, self.actuals, keys=keys),
+                              cohort_actuals(fc, self.actuals, keys), keys)
+        return priced_cohorts(cohorts, self.components, by_year, self.planned_engines())
+
+    def report(self) -> DataFrame:
+        return priced_components(self.priced())
 
 
 # ---------------------------------------------------- reports over tables

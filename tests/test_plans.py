@@ -74,6 +74,15 @@ def test_growing_tables_are_read_once(spark, report):
     assert {t: n for t in ("claim_lines", "contracts", "vehicles") if (n := _scans(df, t)) > 1} == {}
 
 
+@pytest.mark.parametrize("report", [rates.planned_vs_actual_report, rates.cohort_component_grid_report])
+def test_cohorts_are_moved_before_they_get_a_row_for_each_component(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan()
+    moved = [{n.output().apply(i).name() for i in range(n.output().size())}
+             for n in _nodes(plan) if n.nodeName() in ("Exchange", "Sort")]
+    assert any("units" in columns for columns in moved)
+    assert not [columns for columns in moved if {"units", "component_code"} <= columns]
+
+
 def test_reports_are_enumerated():
     assert len(REPORTS) > 50
 
