@@ -892,26 +892,29 @@ def planned_vs_actual_report(spark: SparkSession, base_dir: str,
     return RatePlanInputs(spark, base_dir, cutoff).written().report()
 
 
-REPORT_ORDER = ("plan_id", *COHORT_KEY, *SEGMENT_KEY, "component_code")
+#: Order of the exported cohorts; each one's components follow by code.
+REPORT_ORDER = ("plan_id", *COHORT_KEY, *SEGMENT_KEY)
 
 
-def rate_report_export(report: DataFrame, path: str, run_date, n_parts: int | None = None) -> str:
+def rate_report_export(cohorts: DataFrame, path: str, run_date, n_parts: int | None = None) -> str:
     """Write the planned-versus-actual report as ordered, date-stamped parts.
 
-    ``n_parts`` sets their number, and with it that of the writing tasks; by default Spark does.
+    ``cohorts`` is the report by cohort (:func:`priced_cohorts`); it gets its row for each
+    component once the cohorts are in order. ``n_parts`` sets the number of parts, and with it
+    that of the writing tasks; by default Spark does.
     """
-    return sinks.write_dated_parts(report, path, REPORT_ORDER, n_parts, run_date)
+    return sinks.write_dated_parts(cohorts, path, REPORT_ORDER, n_parts, run_date, expand=priced_components)
 
 
 def rate_report_export_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF,
                               output_dir: str | None = None, run_date=None,
                               n_parts: int | None = None) -> DataFrame:
     """Export the report as dated parts and return the exported rows as read back."""
-    report = RatePlanInputs(spark, base_dir, cutoff).written().report()
+    cohorts = RatePlanInputs(spark, base_dir, cutoff).written().priced()
     path = output_dir or run_folder(spark, "rate_report")
     run_date = run_date or reporting_cutoffs(cutoff)[2]
-    rate_report_export(report, path, run_date, n_parts)
-    return sinks.read_extract(spark, path, report.schema.add("run_date", "string"))
+    rate_report_export(cohorts, path, run_date, n_parts)
+    return sinks.read_extract(spark, path, priced_components(cohorts).schema.add("run_date", "string"))
 
 
 def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF,
@@ -924,7 +927,8 @@ def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
     The report is written once, exported as dated parts, and returned.
     """
     inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True).written()
-    report = sinks.write_table(inputs.report(), "rate_report")
+    cohorts = inputs.priced()
+    report = sinks.write_table(priced_components(cohorts), "rate_report")
     path = output_dir or run_folder(spark, "rate_plan_accuracy")
-    rate_report_export(report, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)
+    rate_report_export(cohorts, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)
     return report

@@ -13,7 +13,7 @@ folder it did not create.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,19 +63,22 @@ def read_extract(spark, path: str, schema) -> DataFrame:
 
 
 def write_dated_parts(df: DataFrame, path: str, order_by: Sequence[str], n_parts: int | None,
-                      run_date, mode: str = "errorifexists") -> str:
+                      run_date, mode: str = "errorifexists",
+                      expand: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Write rows as ``n_parts`` ordered, date-stamped parts (None: as many as Spark chooses).
 
     Rows are range-partitioned on ``order_by`` into ``n_parts`` contiguous
     slices (sizes are approximately equal; the boundaries come from a
     sample, not from a global row count), each sorted within itself and
     written under ``run_date=<date>/``. Reading the files in part order
-    gives the rows in ``order_by`` order.
+    gives the rows in ``order_by`` order. The files are compressed with gzip.
+
+    ``expand`` may make several rows of each, one after another, once they are in order, so that
+    only the fewer rows before it are moved and sorted.
     """
     run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     slices = [] if n_parts is None else [n_parts]
-    ordered = (_escaped(df).repartitionByRange(*slices, *order_by)
-               .sortWithinPartitions(*order_by)
-               .withColumn("run_date", F.lit(run_date.isoformat())))
-    ordered.write.mode(mode).options(**CSV_FORMAT).partitionBy("run_date").csv(path)
+    ordered = df.repartitionByRange(*slices, *order_by).sortWithinPartitions(*order_by)
+    rows = _escaped(expand(ordered) if expand else ordered).withColumn("run_date", F.lit(run_date.isoformat()))
+    rows.write.mode(mode).options(**CSV_FORMAT, compression="gzip").partitionBy("run_date").csv(path)
     return path

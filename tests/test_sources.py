@@ -36,3 +36,17 @@ def test_extracts_keep_text_exactly(spark, tmp_path):
     path = sinks.write_dated_parts(df, str(tmp_path / "dated"), ["id"], 2, "2024-01-31")
     back = sinks.read_extract(spark, path, df.schema.add("run_date", "string")).drop("run_date")
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_dated_parts_are_compressed_and_expanded_in_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from claimscope.sources import sinks
+    df = spark.range(50, 0, -1).select("id", F.array(F.lit("a"), F.lit("\\b")).alias("names"))
+    path = sinks.write_dated_parts(df, str(tmp_path / "dated"), ["id"], 3, "2024-01-31",
+                                   expand=lambda rows: rows.select("id", F.explode("names").alias("name")))
+    parts = sorted((tmp_path / "dated" / "run_date=2024-01-31").glob("part-*"))
+    assert len(parts) == 3 and all(p.name.endswith(".csv.gz") for p in parts)
+    schema = "id long, name string, run_date string"
+    rows = [(r.id, r.name) for p in parts for r in sinks.read_extract(spark, str(p), schema).collect()]
+    assert rows == [(i, name) for i in range(1, 51) for name in ("a", "\\b")]
