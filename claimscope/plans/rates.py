@@ -924,11 +924,10 @@ def rate_plan_accuracy_report(spark: SparkSession, base_dir: str, cutoff=DEFAULT
     """The whole accuracy job for the chosen plans (default: every plan whose lines agree).
 
     Coverages and forecasts are limited to the segments the plans price.
-    The report is written once, exported as dated parts, and returned.
+    The report is written once by cohort, exported as dated parts, and returned.
     """
     inputs = RatePlanInputs(spark, base_dir, cutoff, plan_ids, segment_filter=True).written()
-    cohorts = inputs.priced()
-    report = sinks.write_table(priced_components(cohorts), "rate_report")
+    cohorts = sinks.write_table(inputs.priced(), "rate_report")
     path = output_dir or run_folder(spark, "rate_plan_accuracy")
     rate_report_export(cohorts, path, run_date or reporting_cutoffs(cutoff)[2], n_parts)
-    return report
+    return priced_components(cohorts)

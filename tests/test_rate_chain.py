@@ -275,3 +275,10 @@ def test_rate_job_equals_report_of_its_inputs(spark, tmp_path):
     assert job.select(*rounded).exceptAll(plain.select(*rounded)).count() == 0
     exported = sinks.read_extract(spark, out, plain.schema.add("run_date", "string"))
     assert exported.count() == plain.count()
+
+
+def test_rate_job_writes_a_row_for_each_cohort_only(spark, tmp_path):
+    job = r.rate_plan_accuracy_report(spark, _base(), output_dir=str(tmp_path / "job"))
+    written = spark.read.parquet(*job.inputFiles())
+    assert written.count() == job.select("plan_id", *r.COHORT_KEY, *r.SEGMENT_KEY).distinct().count()
+    assert written.count() < job.count() / 50
